@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.sentiment import sentiment_class, sentiment_percent
+from newslens.functions import sentiment as tone
 from newslens.operators import graph, profile, relations, timeline, topics
 from newslens.plans.tables import EXAMPLE_QUERY, EXAMPLE_RELATED, load_news, load_stems
 
@@ -118,13 +118,13 @@ def node_size(
 
 
 def sentiment_classes(spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY) -> DataFrame:
-    tone = profile.keyword_sentiment(_mentions(spark, data_dir, query))
-    return tone.select("keyword", "sentiment", sentiment_class("sentiment").alias("sentiment_class"))
+    scores = profile.keyword_sentiment(_mentions(spark, data_dir, query))
+    return scores.select("keyword", "sentiment", tone.sentiment_class("sentiment").alias("sentiment_class"))
 
 
-def sentiment_percent_job(spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY) -> DataFrame:
-    tone = profile.keyword_sentiment(_mentions(spark, data_dir, query))
-    return tone.select("keyword", "sentiment", sentiment_percent("sentiment").alias("sentiment_pct"))
+def sentiment_percent(spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY) -> DataFrame:
+    scores = profile.keyword_sentiment(_mentions(spark, data_dir, query))
+    return scores.select("keyword", "sentiment", tone.sentiment_percent("sentiment").alias("sentiment_pct"))
 
 
 def topic_count(spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY) -> DataFrame:

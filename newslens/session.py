@@ -7,6 +7,8 @@ scripts and tests; on a cluster, pass the same settings through
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Largest per-group row limit that Spark may push below a shuffle as a partial
@@ -62,9 +64,11 @@ def ensure_job_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that store intermediate tables or cut lineage write below it. It must
-    be a shared file system (HDFS, object store), never a machine-local path,
-    so it is read from the session and never invented here.
+    Jobs that store intermediate tables or cut lineage write below it. On a
+    cluster it must be a shared file system (HDFS, object store), so it is
+    read from the session and never invented. Only a local-mode session,
+    where every task runs on this machine, gets a fresh local folder when
+    the setting is missing.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -72,6 +76,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         checkpoint = spark.sparkContext.getCheckpointDir()
         value = checkpoint if checkpoint else None
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="newslens-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
