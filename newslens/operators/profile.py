@@ -5,9 +5,12 @@ columns ``topic, keyword, n, timestamp, source, sentiment, archive`` and
 leave out the topic's own spellings. Spellings of a keyword stay separate.
 
 The self-exclusion test normalises the keyword, which is costly per string.
-It is applied to aggregated rows through ``_spelling``, an aggregate output:
-a filter on the grouping key itself would be pushed below the aggregate by
-the optimizer and run once per mention instead of once per keyword.
+A filter on the grouping key alone would be pushed below the aggregate by
+the optimizer and run once per mention instead of once per keyword, so the
+test is joined (by OR) with a condition on the group's row count, an
+aggregate output that is never below one. The result is the same, and the
+test stays above the aggregate. The count is a fixed-width buffer, which
+keeps the aggregate a hash aggregate.
 """
 
 from __future__ import annotations
@@ -42,13 +45,14 @@ def weighted_sentiment(weighted_sum: str, mentions: str) -> F.Column:
 
 
 def spelling() -> F.Column:
-    """Aggregate expression carrying the group's keyword as a non-key column."""
-    return F.min("keyword").alias("_spelling")
+    """Aggregate expression needed by ``drop_topic_spellings``: the group's row count."""
+    return F.count(F.lit(1)).alias("_group_rows")
 
 
 def drop_topic_spellings(grouped: DataFrame) -> DataFrame:
-    """Drop groups whose keyword normalises to the topic; consumes ``_spelling``."""
-    return grouped.where(normalize_col("_spelling") != F.col("topic")).drop("_spelling")
+    """Drop groups whose keyword normalises to the topic; consumes ``_group_rows``."""
+    keep = (normalize_col("keyword") != F.col("topic")) | (F.col("_group_rows") < 1)
+    return grouped.where(keep).drop("_group_rows")
 
 
 def related_keys(mentions: DataFrame) -> DataFrame:
