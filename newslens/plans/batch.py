@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -197,8 +198,12 @@ def drill_down(
     topic = normalize_text(query)
     if not topic:
         raise NoStoredSearch(f"no stored search for query {query!r}")
-    volume = store.read_volume(spark, f"{store_root}/volumes", topic)
-    if volume.limit(1).count() == 0:
+    try:
+        volume = store.read_volume(spark, f"{store_root}/volumes", topic)
+        stored_rows = volume.limit(1).count()
+    except AnalysisException as missing:
+        raise NoStoredSearch(f"no stored search under {store_root!r}") from missing
+    if stored_rows == 0:
         raise NoStoredSearch(f"no stored search with results for topic {topic!r}")
     stored = store.read_profile(spark, f"{store_root}/profiles", topic)
     found = relations.find_relation(stored, related)
