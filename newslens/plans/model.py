@@ -98,7 +98,8 @@ def train_tone_model(news: DataFrame, split: str = SPLIT_MONTH, scale_from: str
     labelled = keyed.where(F.col("sentiment").isNotNull() & F.col("month").isNotNull())
     train = labelled.where(F.col("month") < split_date)
     test = labelled.where(F.col("month") >= split_date)
-    mean = train.agg(F.avg("sentiment")).first()[0] or 0.0
+    stats = train.agg(F.avg("sentiment").alias("mean"), F.count(F.lit(1)).alias("rows")).first()
+    mean = stats["mean"] or 0.0
 
     early_tones = keyword_tones(mentions.where(is_train & (F.col("month") < scale_date)), mean)
     late = train.where(F.col("month") >= scale_date)
@@ -122,7 +123,7 @@ def train_tone_model(news: DataFrame, split: str = SPLIT_MONTH, scale_from: str
     is_test = F.col("sentiment").isNotNull() & (F.col("month") >= split_date)
     evaluated = predict(test, mentions.where(is_test))
     metrics = evaluated.agg(
-        F.lit(train.count()).cast("bigint").alias("train_articles"),
+        F.lit(stats["rows"]).cast("bigint").alias("train_articles"),
         F.count(F.lit(1)).alias("test_articles"),
         F.sqrt(F.avg(F.pow(F.col("sentiment") - F.lit(mean), 2))).alias("baseline_rmse"),
         F.sqrt(F.avg(F.pow(F.col("sentiment") - F.col("prediction"), 2))).alias("rmse"),
