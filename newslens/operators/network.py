@@ -22,25 +22,24 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has a ``node`` column and ``edges`` columns ``a`` and ``b``
     (undirected). Uses the alternating large-star / small-star rounds of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which converge in a logarithmic number of rounds; at the fixed point
-    every node points straight at its component's minimum. Returns ``node``,
-    ``component``.
+    which converge in a logarithmic number of rounds; it goes on until nothing
+    changes, when every node points straight at its component's minimum.
+    Returns ``node``, ``component``.
     """
     _ensure_checkpoint_dir(nodes)
     current = (
         edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
+        .checkpoint(eager=True)
     )
-    round_no = 0
     while True:
-        round_no += 1
         after_large = _large_star(current)
         # Each round's edges are checkpointed: the convergence test reads
         # them twice and the next round builds on them.
@@ -50,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             + current.join(after_small, ["a", "b"], "left_anti").limit(1).count()
         )
         current = after_small
-        if changed == 0 or round_no >= max_rounds:
+        if changed == 0:
             break
     # At the fixed point each edge (a, b) has a = the component minimum.
     pointers = current.groupBy("b").agg(F.min("a").alias("component"))
@@ -94,19 +93,22 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-8,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank by power iteration; returns ``node``, ``rank`` summing to 1.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``. Each node passes
     ``damping`` of its rank along its out-edges in proportion to weight;
     nodes without out-edges spread theirs over all nodes; every node also
-    gets ``(1 - damping) / N``.
+    gets ``(1 - damping) / N``. Each round shrinks the error by ``damping``, so
+    the iteration always reaches the tolerance; a damping of 1 or more, with
+    which it might not, is refused.
 
     Only nodes with out-edges pass rank selectively, so the iteration runs on
     the subgraph among them; everything else is one final pass over all
     edges. The mass held by nodes without out-edges is a scalar per round.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     _ensure_checkpoint_dir(nodes)
     all_nodes = nodes.select("node").distinct()
     n_nodes = all_nodes.count()
@@ -152,6 +154,6 @@ def pagerank(
         held = held or 0.0
         ranks.unpersist()
         ranks = new
-        if delta is None or delta < tolerance or round_no >= max_rounds:
+        if delta is None or delta < tolerance:
             break
     return step(ranks, held, all_nodes, shares)
