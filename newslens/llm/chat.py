@@ -17,13 +17,14 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Any
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 Turn = tuple[str, str]
 
@@ -178,3 +179,49 @@ def format_chats(records: DataFrame) -> DataFrame:
     return records.select("conv_id", _formatted.asNondeterministic()("record").alias("c")).select(
         "conv_id", "c.*"
     )
+
+
+DIGEST = StructType(
+    [
+        StructField("n_turns", LongType()),
+        StructField("turns_sha256", StringType()),
+        StructField("loss_chars", LongType()),
+        StructField("loss_sha256", StringType()),
+    ]
+)
+
+
+def digest_chat(formatted: str | None, loss: list[tuple[int, int]]) -> tuple[int, str, int, str]:
+    """Turns and learned text, read back from the formatted text, as counts and hashes."""
+    turns = read_turns(formatted or "")
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    learned = read_loss(formatted or "", loss)
+    hashes = (sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in (whole, learned))
+    return len(turns), next(hashes), len(learned), next(hashes)
+
+
+@F.arrow_udf(DIGEST)
+def _digested(formatted: pa.Array, loss: pa.Array) -> pa.Array:
+    found = [
+        digest_chat(text.as_py(), [(s["start"], s["stop"]) for s in spans.as_py() or ()])
+        for text, spans in zip(formatted, loss, strict=True)
+    ]
+    columns = list(zip(*found, strict=True)) or [()] * 4
+    types = (pa.int64(), pa.string(), pa.int64(), pa.string())
+    return pa.StructArray.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], DIGEST.names
+    )
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """What the formatted records say when read back, to compare them with their source.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break,
+    text, line break for each turn), ``loss_chars`` and ``loss_sha256`` (of all
+    text under the loss mask), ``formatted_chars`` and ``layout``.
+    """
+    chats = format_chats(records)
+    digest = _digested.asNondeterministic()("formatted", "loss").alias("d")
+    rows = chats.select("conv_id", "layout", F.length("formatted").alias("chars"), digest)
+    chars = F.coalesce("chars", F.lit(0)).cast("bigint").alias("formatted_chars")
+    return rows.select("conv_id", "d.*", chars, "layout")

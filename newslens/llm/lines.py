@@ -172,7 +172,7 @@ def drop_shared_lines(
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "row_key")).alias("first"))
         .where(F.col("n") >= min_docs)
     )
-    spread = suspects.withColumn("spread", F.col("row_key").cast("binary"))
+    spread = suspects.withColumn("spread", F.unhex(F.hex("row_key")))
     found = attach(spread, shared, "digest", "spread", suspects.count()).where("first is not null")
     if keep_first:
         found = found.where(F.col("first.row_key") != F.col("row_key"))
