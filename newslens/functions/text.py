@@ -133,4 +133,4 @@ def is_normal_form(col: Column | str) -> Column:
     so the test is one anchored pattern instead of a full normalisation.
     """
     column = F.col(col) if isinstance(col, str) else col
-    return column.rlike("^[a-z0-9]+( [a-z0-9]+)*$")
+    return column.rlike("^[a-z0-9]+( [a-z0-9]+)*\\z")

@@ -1,27 +1,37 @@
-"""Small helpers shared by the operators."""
+"""Joins with lists of keys, of which a few may hold a large part of all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side table (topics list, top-k keyword set, stems)
-# that the jobs broadcast. Beyond it they fall back to a shuffle join, where
-# adaptive execution still splits skewed partitions.
-BROADCAST_MAX_ROWS = 200_000
+# Largest side table (topics list, top-k keyword set) that the jobs broadcast.
+BROADCAST_MAX_BYTES = 32 << 20
+# Parts that the rows of one key are spread over where the other side isn't broadcast.
+SALTS = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
+def text_bytes(df: DataFrame) -> int:
+    """Bytes of a small table's rows: its strings, and 16 for every value."""
+    strings = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row = sum(strings, F.lit(16 * len(df.columns)))
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a list of short rows for broadcast if it has at most ``max_bytes``."""
+    return F.broadcast(df) if text_bytes(df) <= max_bytes else df
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """A frame with ``df``'s schema and no rows, keeping the plan lazy."""
-    return df.where(F.lit(False))
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a smaller ``table`` so that no task gets all rows of a key.
+
+    The rows of a key are dealt over ``SALTS`` parts by a hash of the column
+    ``spread``, and every part gets the table's row. Spark itself splits only
+    joins whose sides are shuffled for nothing else.
+    """
+    salt = F.pmod(F.xxhash64(spread), F.lit(SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<bigint>")))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

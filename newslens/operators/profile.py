@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.archive import capture_month, original_url
 from newslens.functions.text import normalize_col
+from newslens.operators.common import SALTS
 
 URL_LIMIT = 2500
 UNKNOWN_SOURCE = "(unknown)"
@@ -148,16 +149,20 @@ def keyword_years(months: DataFrame) -> DataFrame:
 def newest_urls(mentions: DataFrame, limit: int = URL_LIMIT) -> DataFrame:
     """Per keyword, its non-null archive links in descending order, numbered and capped.
 
-    ``row_number() <= limit`` lets Spark keep only ``limit`` rows per keyword
-    in every task before the shuffle, so a hot keyword ships at most
-    ``limit`` links per task rather than all of them.
+    The newest ``limit`` are first found in each of ``SALTS`` parts of a
+    keyword's links, then among those. Spark also applies each limit in every
+    task before the shuffle, so no task ever sees all links of a hot keyword.
     """
-    order = Window.partitionBy("topic", "keyword").orderBy(F.col("archive").desc())
+    keys = ["topic", "keyword"]
+    newest = F.col("archive").desc()
+    in_part = F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(newest))
+    links = mentions.where(F.col("archive").isNotNull()).select(
+        *keys, "archive", F.pmod(F.xxhash64("archive"), F.lit(SALTS)).alias("_salt")
+    )
+    found = links.withColumn("_place", in_part).where(F.col("_place") <= limit)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(newest))
     return (
-        mentions.where(F.col("archive").isNotNull())
-        .select("topic", "keyword", "archive")
-        .withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= limit)
+        found.select(*keys, "archive").withColumn("position", position).where(F.col("position") <= limit)
     )
 
 
@@ -179,9 +184,8 @@ def build_profile(mentions: DataFrame, url_limit: int = URL_LIMIT) -> DataFrame:
 
     The mentions are first reduced to (topic, keyword, month, source) cells
     with partial aggregation before any shuffle. Both the monthly and the
-    publisher breakdowns are regrouped from that one reduced exchange, which
-    Spark reuses, so the article table is scanned once for the measures and
-    once for the capped URL lists.
+    publisher breakdowns are regrouped from those few cells; the capped URL
+    lists are found on their own.
     """
     cells = mentions.groupBy("topic", "keyword", "timestamp", "source").agg(
         F.sum("n").alias("n"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.months import month_of
 from newslens.functions.text import is_normal_form, normalize_col, normalize_text
-from newslens.operators.common import broadcast_if_small
+from newslens.operators.common import BROADCAST_MAX_BYTES, spread_join, text_bytes
 
 ARTICLE_COLUMNS = ["timestamp", "source", "sentiment", "keywords", "archive"]
 MENTION_COLUMNS = ["topic", "keyword", "n", "timestamp", "source", "sentiment", "archive"]
@@ -43,13 +43,16 @@ def articles_for_topics(news: DataFrame, topic_list: DataFrame) -> DataFrame:
     """``topic_articles`` for every ``topic`` of ``topic_list`` in one scan.
 
     An article listing a topic twice is counted once for it. The topic list
-    is broadcast when it is provably small; otherwise both sides shuffle on
-    ``topic`` and adaptive execution splits the hot topic's partition.
+    is broadcast if it has few bytes; otherwise both sides are shuffled, each
+    topic's articles spread over several tasks.
     """
     listed = news.select(
         F.explode(F.array_distinct("significant_keywords")).alias("topic"), *ARTICLE_COLUMNS
     )
-    return listed.join(broadcast_if_small(topic_list.select("topic")), "topic", "inner")
+    wanted = topic_list.select("topic")
+    if text_bytes(wanted) <= BROADCAST_MAX_BYTES:
+        return listed.join(F.broadcast(wanted), "topic")
+    return spread_join(listed, wanted, ["topic"], "archive")
 
 
 def keyword_mentions(articles: DataFrame) -> DataFrame:
@@ -89,11 +92,6 @@ def exclude_topic_exact(mentions: DataFrame, query: str | None) -> DataFrame:
     return mentions.where(F.col("keyword") != F.lit(query))
 
 
-def related_mentions(news: DataFrame, query: str | None) -> DataFrame:
-    """Mentions of a topic's articles, the topic's own spellings removed."""
-    return exclude_topic(keyword_mentions(topic_articles(news, query)))
-
-
 def topic_count(news: DataFrame, query: str | None) -> DataFrame:
     """Exactly one row: ``topic``, ``articles`` and ``has_results``."""
     topic = normalize_text(query)

@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import normalize_col
 from newslens.operators import profile, topics
-from newslens.operators.common import broadcast_if_small
 from newslens.plans.tables import EXAMPLE_QUERY, load_news, load_topics
 
-# Relative standard deviation asked of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-# Estimates below this are replaced by an exact count; at 1% deviation an
-# exact value under 100 is never estimated this high.
-EXACT_BELOW = 150
 # Rank accuracy of the percentile sketch: 1 / accuracy of the count.
 PERCENTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
@@ -27,32 +21,21 @@ def _listed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_keywords_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate count of distinct normalised related keywords per listed topic.
+    """Distinct normalised related keywords of each listed topic, as a size for planning.
 
-    Keywords are first reduced to distinct (topic, spelling) pairs, normalised
-    once each, and counted with HyperLogLog++. Topics whose estimate is small
-    are counted exactly, so small answers are exact.
+    Mentions are first reduced to distinct (topic, spelling) pairs, which are
+    then normalised once each. An exact count of what is left costs no more
+    than a sketch of it. Articles without keywords keep their topic in the
+    result.
     """
-    mentions = topics.keyword_mentions(_listed_articles(spark, data_dir))
-    spellings = mentions.groupBy("topic", "keyword").agg(F.count(F.lit(1)).alias("_rows"))
-    normalized = spellings.select("topic", normalize_col("keyword").alias("nk")).where(
-        (F.col("nk") != "") & (F.col("nk") != F.col("topic"))
-    )
-    estimated = normalized.groupBy("topic").agg(
-        F.approx_count_distinct("nk", DISTINCT_RSD).alias("keywords")
-    )
-    small = estimated.where(F.col("keywords") < EXACT_BELOW).select("topic")
-    exact = (
-        normalized.join(broadcast_if_small(small), "topic", "left_semi")
-        .groupBy("topic")
-        .agg(F.count_distinct("nk").alias("keywords"))
-    )
-    large = estimated.where(F.col("keywords") >= EXACT_BELOW)
-    topics_with_articles = _listed_articles(spark, data_dir).select("topic").distinct()
-    answered = large.unionByName(exact)
-    return topics_with_articles.join(answered, "topic", "left").select(
-        "topic", F.coalesce("keywords", F.lit(0).cast("bigint")).alias("keywords")
+    spellings = (
+        _listed_articles(spark, data_dir)
+        .select("topic", F.explode_outer(F.map_keys("keywords")).alias("keyword"))
+        .distinct()
     )
+    nk = normalize_col("keyword")
+    related = F.when((nk != "") & (nk != F.col("topic")), nk)
+    return spellings.groupBy("topic").agg(F.count_distinct(related).alias("keywords"))
 
 
 def sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +78,11 @@ def topic_article_sample(
 ) -> DataFrame:
     """Each of a topic's articles kept independently with probability ``fraction``.
 
-    Bernoulli sampling per partition with a fixed seed: the same stored input
-    and seed give the same rows.
+    A row's place in its stored file decides, together with the seed. So the
+    same rows come back however the files are split over tasks, and exact
+    copies are decided each for itself.
     """
-    articles = topics.topic_articles(load_news(spark, data_dir), query)
-    return articles.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    steps = 1 << 53
+    drawn = load_news(spark, data_dir).where(F.pmod(place, F.lit(steps)) < F.lit(int(fraction * steps)))
+    return topics.topic_articles(drawn, query)

@@ -239,21 +239,20 @@ class IngestResult:
 def ingest(spark: SparkSession, input_path: str, output_path: str) -> IngestResult:
     """Check every input file against the declared schema, store the conforming rows once.
 
-    Files whose columns cannot be read as the declared types are listed in
-    ``rejected`` with the reason and left out. Conforming files are grouped
+    Files that are no Parquet files, or whose columns cannot be read as the
+    declared types without loss, are listed in ``rejected`` with the reason and
+    left out. Conforming files are grouped
     by their physical schema, cast to the declared one, given ``month`` and
     written with an overwrite, so a rerun after a stop stores each row once.
     """
-    files = spark.read.parquet(input_path).inputFiles()
     by_schema: dict[str, list[str]] = {}
     rejected: dict[str, str] = {}
-    for path in sorted(files):
-        schema = spark.read.parquet(path).schema
-        problems = sources.schema_problems(schema)
+    for path in sources.listed_files(spark, input_path):
+        problems = sources.file_problems(spark, path)
         if problems:
             rejected[path] = ", ".join(problems)
         else:
-            by_schema.setdefault(schema.json(), []).append(path)
+            by_schema.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
     parts = [sources.conform_news(spark.read.parquet(*group)) for group in by_schema.values()]
     if parts:
         rows = parts[0]

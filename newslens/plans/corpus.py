@@ -12,7 +12,6 @@ from newslens.functions import archive
 from newslens.functions.months import is_valid_month, month_label, month_of
 from newslens.functions.text import is_normal_form, normalize_col
 from newslens.operators import network, profile, topics
-from newslens.operators.common import broadcast_if_small
 from newslens.plans.tables import load_news, load_stems
 
 
@@ -182,7 +181,7 @@ def reciprocal_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     relations = all_topic_relations(spark, data_dir).select(
         "topic", "keyword", "mentions", normalize_col("keyword").alias("other")
     )
-    directory = broadcast_if_small(topics.searchable_topics(news).withColumnRenamed("topic", "other"))
+    directory = topics.searchable_topics(news).withColumnRenamed("topic", "other")
     candidates = relations.join(directory, "other", "left_semi")
     order = Window.partitionBy("topic", "other").orderBy(F.col("mentions").desc(), F.col("keyword").asc())
     best = candidates.withColumn("_pick", F.row_number().over(order)).where("_pick = 1")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.months import month_of
 from newslens.functions.text import normalize_col
+from newslens.operators.common import spread_join
 from newslens.plans.tables import load_news, run_folder
 from newslens.session import shared_dir
 
@@ -67,7 +68,7 @@ def article_scores(mentions: DataFrame, tones: DataFrame) -> DataFrame:
     Exact copies double every count alike, which leaves the mean unchanged.
     """
     return (
-        mentions.join(tones, "k")
+        spread_join(mentions, tones, ["k"], "_article")
         .groupBy("_article")
         .agg((F.sum(F.col("n") * F.col("tone")) / F.sum("n")).alias("score"))
         .where(F.col("score").isNotNull())

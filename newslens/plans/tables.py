@@ -11,7 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.operators.common import BROADCAST_MAX_ROWS
 from newslens.session import ensure_job_settings, shared_dir
 from newslens.sources import news as sources
 
@@ -21,7 +20,7 @@ from newslens.sources import news as sources
 EXAMPLE_QUERY = "Jemolínhõ"
 EXAMPLE_RELATED = "QUACHUFLECAO"
 
-# Largest publisher stem list accepted; stems are inlined into the plan.
+# Publisher stems accepted by default; they are written into the plan.
 MAX_STEMS = 10_000
 
 
@@ -43,17 +42,21 @@ def load_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.scan_topics(spark, table_path(data_dir, "topics"))
 
 
-def load_stems(spark: SparkSession, data_dir: str) -> list[str]:
-    """Publisher stems in trial order, checked to be a small list before inlining."""
+def load_stems(spark: SparkSession, data_dir: str, max_stems: int = MAX_STEMS) -> list[str]:
+    """Publisher stems in the order of their trial.
+
+    They become part of every plan that names publishers, so a list of more
+    than ``max_stems`` is refused; pass a higher limit to use one anyway.
+    """
     stems = sources.scan_stems(spark, table_path(data_dir, "publisher_stems"))
     rows = (
         stems.where(F.col("stem").isNotNull())
         .orderBy("position", "stem")
-        .limit(MAX_STEMS + 1)
+        .limit(max_stems + 1)
         .collect()
     )
-    if len(rows) > MAX_STEMS:
-        raise ValueError(f"more than {MAX_STEMS} publisher stems; the list is inlined into plans")
+    if len(rows) > max_stems:
+        raise ValueError(f"more than {max_stems} publisher stems; raise max_stems to use them")
     return [r.stem for r in rows]
 
 
@@ -63,7 +66,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
     "EXAMPLE_QUERY",
     "EXAMPLE_RELATED",
     "load_news",

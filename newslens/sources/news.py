@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newslens.functions.months import parse_months
-
 NEWS_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.IntegerType(), True),
@@ -81,13 +81,44 @@ def schema_problems(schema: T.StructType) -> list[str]:
     return problems
 
 
+def file_problems(spark: SparkSession, path: str) -> list[str]:
+    """Why one file cannot be read as articles without loss; empty when it can.
+
+    Besides the columns' types, values are checked where the file's type is
+    wider than the declared one.
+    """
+    try:
+        df = spark.read.parquet(path)
+        problems = schema_problems(df.schema)
+        if problems:
+            return problems
+        for name, values in (("keywords", F.map_values("keywords")), ("timestamp", F.array("timestamp"))):
+            if "bigint" in df.schema[name].dataType.simpleString():
+                too_wide = F.exists(values, lambda v: v != F.coalesce(v.try_cast("int"), F.lit(0)))
+                if df.where(too_wide).limit(1).count():
+                    problems.append(f"column {name} has a value outside the range of int")
+    except (PySparkException, Py4JJavaError) as error:
+        return [f"unreadable: {type(error).__name__}"]
+    return problems
+
+
+def listed_files(spark: SparkSession, path: str) -> list[str]:
+    """All data files of a file or folder, whatever their names and contents."""
+    return sorted(spark.read.format("binaryFile").load(path).inputFiles())
+
+
 def conform_news(df: DataFrame) -> DataFrame:
-    """Cast an article frame whose schema passed ``schema_problems`` to the declared one."""
+    """Cast an article frame whose schema passed ``schema_problems`` to the declared one.
+
+    A month that is no number becomes null; a count that doesn't fit is an error.
+    """
     columns = []
     for field in NEWS_SCHEMA.fields:
         column = F.col(field.name)
-        if df.schema[field.name].dataType != field.dataType:
+        if df.schema[field.name].dataType == T.StringType() != field.dataType:
             column = column.try_cast(field.dataType)
+        elif df.schema[field.name].dataType != field.dataType:
+            column = column.cast(field.dataType)
         columns.append(column.alias(field.name))
     return df.select(*columns)
 
@@ -125,8 +156,3 @@ def scan_stems(spark: SparkSession, path: str) -> DataFrame:
     return df.select(
         F.col("position").cast("int").alias("position"), F.col("stem").cast("string").alias("stem")
     )
-
-
-def with_month(news: DataFrame) -> DataFrame:
-    """Add ``month``, the first day of a valid ``timestamp`` month, else null."""
-    return parse_months(news)
