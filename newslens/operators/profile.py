@@ -258,6 +258,29 @@ def relation_measures(mentions: DataFrame) -> DataFrame:
     )
 
 
+def measures_with_span(mentions: DataFrame) -> DataFrame:
+    """``relation_measures`` with ``first_seen`` and ``last_seen``, from one pass over the mentions."""
+    sums = drop_topic_spellings(
+        mentions.groupBy("topic", "keyword").agg(
+            F.sum("n").alias("mentions"),
+            F.sum(F.col("sentiment") * F.col("n")).alias("_sn"),
+            F.count(F.lit(1)).alias("articles"),
+            F.min("archive").alias("_first"),
+            F.max("archive").alias("_last"),
+            spelling(),
+        )
+    )
+    return sums.select(
+        "topic",
+        "keyword",
+        "mentions",
+        weighted_sentiment("_sn", "mentions").alias("sentiment"),
+        "articles",
+        capture_month(F.col("_first")).alias("first_seen"),
+        capture_month(F.col("_last")).alias("last_seen"),
+    )
+
+
 def top_keywords(profile: DataFrame, k: int, by: str = "mentions") -> DataFrame:
     """The ``k`` rows per topic with most ``by``, ties by keyword; adds ``rank``."""
     order = Window.partitionBy("topic").orderBy(F.col(by).desc(), F.col("keyword").asc())

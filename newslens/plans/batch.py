@@ -163,7 +163,9 @@ def search_topic(news: DataFrame, query: str | None, store_root: str) -> SearchR
         "monthly_volume": volume,
         "source_share": topics.source_share(articles),
         "word_weights": profile.top_keywords(stored, 5000).select("keyword", "mentions"),
-        "topic_timeline": timeline.timeline_from(timeline.volume_with_keywords(volume, lists)),
+        "topic_timeline": timeline.timeline_from(timeline.volume_with_keywords(volume, lists)).select(
+            "month", "articles", "label", "top_text"
+        ),
     }
     return SearchResult(summary, profiles_path, volumes_path, outputs)
 
@@ -174,6 +176,26 @@ def topic_search(spark: SparkSession, data_dir: str, query: str | None = EXAMPLE
     return result.summary
 
 
+SEARCH_OUTPUT_SCHEMA = (
+    "output string, query string, topic string, keyword string, mentions bigint, sentiment double, "
+    "by_month map<int,bigint>, by_source map<string,bigint>, urls array<string>, first_seen string, "
+    "last_seen string, timestamp int, articles bigint, source string, share double, month date, "
+    "label string, top_text string"
+)
+
+
+def topic_search_outputs(
+    spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY
+) -> DataFrame:
+    """Everything that one search delivers in a single table; ``output`` names the part a row is from."""
+    result = search_topic(load_news(spark, data_dir), query, run_folder(spark, "search"))
+    rows = spark.createDataFrame([], SEARCH_OUTPUT_SCHEMA)
+    for name, part in result.outputs.items():
+        labelled = part.withColumns({"output": F.lit(name), "query": F.lit(query)})
+        rows = rows.unionByName(labelled, allowMissingColumns=True)
+    return rows
+
+
 class NoStoredSearch(LookupError):
     """Raised when a drill-down names a topic without a stored, non-empty search."""
 

@@ -6,6 +6,8 @@ lazy DataFrame over the whole article table of ``data_dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,16 +87,9 @@ def word_weights(
     return profile.top_keywords(totals, limit).select("keyword", "mentions")
 
 
-def _profile(spark: SparkSession, data_dir: str, query: str | None) -> DataFrame:
-    return profile.build_profile(_mentions(spark, data_dir, query))
-
-
 def _scalar_profile(spark: SparkSession, data_dir: str, query: str | None) -> DataFrame:
     """Profile columns that need no URL lists: measures and capture span."""
-    mentions = _mentions(spark, data_dir, query)
-    measures = profile.relation_measures(mentions)
-    span = profile.keyword_span(mentions)
-    return measures.join(span, ["topic", "keyword"], "inner")
+    return profile.measures_with_span(_mentions(spark, data_dir, query))
 
 
 def top_related(
@@ -190,10 +185,6 @@ def first_topic_month(spark: SparkSession, data_dir: str, query: str | None = EX
     return timeline.first_topic_month(_timeline(spark, data_dir, query)).select("month", "label")
 
 
-def _found(spark: SparkSession, data_dir: str, query: str | None, related: str | None) -> DataFrame:
-    return relations.find_relation(_profile(spark, data_dir, query), related)
-
-
 def find_relation(
     spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY,
     related: str | None = EXAMPLE_RELATED,
@@ -223,8 +214,8 @@ def relation_summary(
     spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY,
     related: str | None = EXAMPLE_RELATED,
 ) -> DataFrame:
-    hits = relations.find_relation(_scalar_profile(spark, data_dir, query), related)
-    return relations.relation_summary(hits)
+    measures = profile.relation_measures(_mentions(spark, data_dir, query))
+    return relations.relation_summary(relations.find_relation(measures, related))
 
 
 def _found_with_months(
@@ -345,9 +336,7 @@ def build_topic_graph(
     broadcast to restrict the detail tables without shuffling the mentions.
     """
     mentions = topics.keyword_mentions(topics.topic_articles(news, query))
-    measures = profile.relation_measures(mentions)
-    span = profile.keyword_span(mentions)
-    top = profile.top_keywords(measures.join(span, ["topic", "keyword"]), k)
+    top = profile.top_keywords(profile.measures_with_span(mentions), k)
     nodes = graph.graph_nodes(top)
     chosen = F.broadcast(top.select("topic", "keyword"))
     picked = mentions.join(chosen, ["topic", "keyword"], "left_semi")
@@ -363,6 +352,20 @@ def build_topic_graph(
 def topic_graph(
     spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY, k: int = graph.GRAPH_K
 ) -> DataFrame:
-    """Graph nodes; the detail tables are on ``build_topic_graph``'s result."""
+    """Graph nodes; ``topic_graph_details`` has what is shown on each."""
     return build_topic_graph(load_news(spark, data_dir), query, k).nodes
 
+
+def topic_graph_details(
+    spark: SparkSession, data_dir: str, query: str | None = EXAMPLE_QUERY, k: int = graph.GRAPH_K
+) -> DataFrame:
+    """Publishers, newest links and yearly mentions of every graph node; ``detail`` names the table."""
+    found = build_topic_graph(load_news(spark, data_dir), query, k)
+    tables = {"keyword_sources": found.sources, "recent_urls": found.urls, "fill_years": found.years}
+    parts = [table.withColumn("detail", F.lit(name)) for name, table in tables.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select(
+        "detail", "topic", "keyword", "source", "articles", "share", "position", "archive",
+        "capture_month", "original_url", "year", "mentions",
+    )
+

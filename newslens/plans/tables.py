@@ -20,6 +20,9 @@ from newslens.sources import news as sources
 EXAMPLE_QUERY = "Jemolínhõ"
 EXAMPLE_RELATED = "QUACHUFLECAO"
 
+# The article table and the later deliveries, in the order of their arrival.
+DELIVERIES = ["news", "news_delivery_1", "news_delivery_2", "news_delivery_3"]
+
 # Publisher stems accepted by default; they are written into the plan.
 MAX_STEMS = 10_000
 
@@ -28,9 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_news(spark: SparkSession, data_dir: str, name: str = "news") -> DataFrame:
     ensure_job_settings(spark)
-    return sources.scan_news(spark, table_path(data_dir, "news"))
+    return sources.scan_news(spark, table_path(data_dir, name))
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 __all__ = [
+    "DELIVERIES",
     "EXAMPLE_QUERY",
     "EXAMPLE_RELATED",
     "load_news",

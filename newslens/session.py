@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Largest per-group row limit that Spark may push below a shuffle as a partial
 # top-k. The profile keeps the 2,500 newest URLs per keyword, which is above
@@ -85,3 +85,11 @@ def shared_dir(spark: SparkSession) -> str:
             "(for example an HDFS or object-store path) before running this job"
         )
     return value.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared folder once and go on from there."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
