@@ -1,145 +1,104 @@
 """Learning article tone from keyword counts, and scoring articles that arrived without one.
 
-The model is additive over normalised keywords. Each keyword gets a tone:
-the mention-weighted mean deviation from the overall mean tone of the
-training articles that mention it, shrunk toward zero by a prior of
-``SHRINK`` mentions. An article's score is the mention-weighted mean tone
-of its keywords; the prediction is ``mean + scale * score``, where
-``scale`` undoes the shrinkage and is fitted by least squares on the last
-training years with tones learnt on the years before them. Test labels are
-never used in fitting.
-
-Everything is grouped aggregates and equi-joins on the keyword or on an
-article's content hash, so it runs in the executors at any corpus size.
+An article's tone is modelled as the mention-weighted mean of its keywords'
+tones. These are fitted together by ridge regression, so that a keyword isn't
+credited with the tone of those it tends to stand beside. Keywords are hashed
+into a fixed number of features, which bounds the model at any vocabulary.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.months import month_of
 from newslens.functions.text import normalize_col
-from newslens.operators.common import spread_join
 from newslens.plans.tables import load_news, run_folder
-from newslens.session import shared_dir
+from newslens.session import checkpointed
 
 SPLIT_MONTH = "2023-01-01"
-# Training months from this one on fit the scale; earlier ones the tones.
-SCALE_MONTH = "2021-01-01"
-SHRINK = 1.0
-
-
-def with_article_key(news: DataFrame) -> DataFrame:
-    """Adds ``_article``, a hash of the whole row; exact copies share it and their features."""
-    content = F.xxhash64(
-        "timestamp", "source", "sentiment", "archive",
-        F.array_sort(F.map_entries("keywords")), "significant_keywords",
-    )
-    return news.withColumn("_article", content).withColumn("month", month_of("timestamp"))
-
-
-def normalized_mentions(keyed: DataFrame) -> DataFrame:
-    """(article key, label, month, normalised keyword, count) for every keyword entry.
-
-    Repeated rows keep their repeated entries, so they count each time.
-    """
-    entries = keyed.select(
-        "_article", "sentiment", "month", F.explode("keywords").alias("key", "value")
+FEATURES = 1 << 18
+# Articles' worth of belief that a keyword has no tone of its own.
+RIDGE = 0.05
+MAX_ITERATIONS = 25
+# An article's mentions are written as about this many words.
+PARTS = 100
+
+
+def _words() -> Column:
+    """An article's normalised keywords, each repeated in proportion to its mentions."""
+    counted = F.filter(F.map_entries("keywords"), lambda e: e["value"] > 0)
+    total = F.aggregate(counted, F.lit(0.0), lambda sum_, e: sum_ + e["value"])
+    repeated = F.transform(
+        counted,
+        lambda e: F.array_repeat(normalize_col(e["key"]), F.ceil(e["value"] * PARTS / total).cast("int")),
     )
-    return entries.select(
-        "_article", "sentiment", "month", normalize_col("key").alias("k"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("double").alias("n"),
-    ).where(F.col("k") != "")
+    words = F.filter(F.flatten(repeated), lambda w: w != "")
+    return F.coalesce(words, F.array().cast("array<string>"))
 
 
-def keyword_tones(mentions: DataFrame, mean: float, shrink: float = SHRINK) -> DataFrame:
-    """Shrunk mention-weighted mean deviation of tone per normalised keyword."""
-    return mentions.groupBy("k").agg(
-        (F.sum((F.col("sentiment") - F.lit(mean)) * F.col("n")) / (F.sum("n") + F.lit(shrink))).alias("tone")
-    )
-
-
-def article_scores(mentions: DataFrame, tones: DataFrame) -> DataFrame:
-    """Mention-weighted mean keyword tone per article key (``_article``, ``score``).
-
-    Exact copies double every count alike, which leaves the mean unchanged.
-    """
-    return (
-        spread_join(mentions, tones, ["k"], "_article")
-        .groupBy("_article")
-        .agg((F.sum(F.col("n") * F.col("tone")) / F.sum("n")).alias("score"))
-        .where(F.col("score").isNotNull())
-    )
+def with_features(news: DataFrame) -> DataFrame:
+    """Add ``month`` and ``features``, the share of each hashed keyword in the article's mentions."""
+    rows = news.withColumns({"month": month_of("timestamp"), "_words": _words()})
+    counted = HashingTF(numFeatures=FEATURES, inputCol="_words", outputCol="_counts").transform(rows)
+    shares = Normalizer(p=1.0, inputCol="_counts", outputCol="features").transform(counted)
+    return shares.drop("_words", "_counts")
 
 
 @dataclass
 class ToneModel:
-    mean: float
-    scale: float
-    tones: DataFrame
+    regression: LinearRegressionModel | None
     metrics: DataFrame
     scored: DataFrame
 
 
-def train_tone_model(news: DataFrame, split: str = SPLIT_MONTH, scale_from: str = SCALE_MONTH) -> ToneModel:
+def train_tone_model(news: DataFrame, split: str = SPLIT_MONTH) -> ToneModel:
     """Fit before ``split``, evaluate from ``split`` on, score the articles without tone.
 
-    The normalised mentions are computed once and checkpointed (into the
-    shared checkpoint folder), since every fitting step reads them.
+    Without any article to learn from, all predictions are null.
     """
-    shared_dir(news.sparkSession)
-    keyed = with_article_key(news)
-    mentions = normalized_mentions(keyed).checkpoint(eager=True)
-    split_date = F.lit(split).cast("date")
-    scale_date = F.lit(scale_from).cast("date")
-    is_train = F.col("sentiment").isNotNull() & (F.col("month") < split_date)
-    labelled = keyed.where(F.col("sentiment").isNotNull() & F.col("month").isNotNull())
-    train = labelled.where(F.col("month") < split_date)
-    test = labelled.where(F.col("month") >= split_date)
-    stats = train.agg(F.avg("sentiment").alias("mean"), F.count(F.lit(1)).alias("rows")).first()
-    mean = stats["mean"] or 0.0
-
-    early_tones = keyword_tones(mentions.where(is_train & (F.col("month") < scale_date)), mean)
-    late = train.where(F.col("month") >= scale_date)
-    late_scores = article_scores(
-        mentions.where(is_train & (F.col("month") >= scale_date)), early_tones
-    )
-    fit = late.join(late_scores, "_article").agg(
-        F.sum((F.col("sentiment") - F.lit(mean)) * F.col("score")).alias("xy"),
-        F.sum(F.col("score") * F.col("score")).alias("xx"),
-    ).first()
-    scale = (fit["xy"] / fit["xx"]) if fit and fit["xx"] else 1.0
-
-    tones = keyword_tones(mentions.where(is_train), mean)
-
-    def predict(rows: DataFrame, row_mentions: DataFrame) -> DataFrame:
-        scores = article_scores(row_mentions, tones)
-        return rows.join(scores, "_article", "left").withColumn(
-            "prediction", F.lit(mean) + F.lit(scale) * F.coalesce(F.col("score"), F.lit(0.0))
-        )
-
-    is_test = F.col("sentiment").isNotNull() & (F.col("month") >= split_date)
-    evaluated = predict(test, mentions.where(is_test))
-    metrics = evaluated.agg(
-        F.lit(stats["rows"]).cast("bigint").alias("train_articles"),
+    rows = checkpointed(with_features(news))
+    early = F.col("month") < F.lit(split).cast("date")
+    labelled = rows.where("sentiment is not null and month is not null")
+    train = labelled.where(early)
+    n, mean = train.agg(F.count(F.lit(1)), F.avg("sentiment")).first()
+    model = None
+    if n:
+        model = LinearRegression(
+            labelCol="sentiment",
+            predictionCol="predicted_sentiment",
+            regParam=RIDGE / n,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=MAX_ITERATIONS,
+        ).fit(train.select("features", "sentiment"))
+
+    def predict(articles: DataFrame) -> DataFrame:
+        if model is None:
+            return articles.withColumn("predicted_sentiment", F.lit(None).cast("double"))
+        return model.transform(articles)
+
+    def error(prediction: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("sentiment") - prediction, 2)))
+
+    metrics = predict(labelled.where(~early)).agg(
+        F.lit(n).cast("bigint").alias("train_articles"),
         F.count(F.lit(1)).alias("test_articles"),
-        F.sqrt(F.avg(F.pow(F.col("sentiment") - F.lit(mean), 2))).alias("baseline_rmse"),
-        F.sqrt(F.avg(F.pow(F.col("sentiment") - F.col("prediction"), 2))).alias("rmse"),
+        error(F.lit(mean)).alias("baseline_rmse"),
+        error(F.col("predicted_sentiment")).alias("rmse"),
     )
-    unscored = predict(
-        keyed.where(F.col("sentiment").isNull()), mentions.where(F.col("sentiment").isNull())
-    ).select(
-        "timestamp", "source", "keywords", "significant_keywords", "archive",
-        F.col("prediction").alias("predicted_sentiment"),
+    scored = predict(rows.where("sentiment is null")).select(
+        "timestamp", "source", "keywords", "significant_keywords", "archive", "predicted_sentiment"
     )
-    return ToneModel(mean, scale, tones, metrics, unscored)
+    return ToneModel(model, metrics, scored)
 
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate, write predicted tone for unscored articles; returns the metrics row."""
     result = train_tone_model(load_news(spark, data_dir))
-    result.scored.write.mode("overwrite").parquet(run_folder(spark, "predicted-sentiment"))
+    result.scored.write.parquet(run_folder(spark, "predicted-sentiment"))
     return result.metrics

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import normalize_text
 from newslens.operators import topics
-from newslens.plans import batch, deliveries, requests, search, trends
+from newslens.plans import batch, deliveries, model, requests, search, trends
 from newslens.plans.tables import DELIVERIES, load_news, load_topics
 from newslens.sources import store
 from newslens.sources.news import NEWS_SCHEMA
@@ -51,7 +51,8 @@ def test_articles_are_stored_by_topic_once(spark, sf0001, articles, scratch):
     n = sum(topic in listed(r) for name in ("news_delivery_1", "news_delivery_2") for r in articles[name])
     assert found.count() == n
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "topic_key" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert "part" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert f"EqualTo(topic,{topic})" in plan
 
 
 def test_counts_survive_a_restart(spark, sf0001, articles):
@@ -153,6 +154,19 @@ def test_suggestions_never_learn_from_later_labels(spark):
     assert measures.first().asDict() == {"train_articles": 5, "test_articles": 2, "baseline_f1": 0.5, "f1": 0.5}
 
 
+def test_tone_is_predicted_better_than_by_the_mean(spark, sf001):
+    news = load_news(spark, sf001)
+    result = model.train_tone_model(news)
+    row = result.metrics.first()
+    assert row["rmse"] <= 0.87 * row["baseline_rmse"]
+    assert result.scored.where("predicted_sentiment is null").count() == 0
+    late = F.col("timestamp") >= 202301
+    changed = news.withColumn("sentiment", F.when(late & F.col("sentiment").isNotNull(), 0.5).otherwise(F.col("sentiment")))
+    again = model.train_tone_model(changed)
+    assert again.regression.coefficients == result.regression.coefficients
+    assert model.train_tone_model(news.where("false")).metrics.first()["train_articles"] == 0
+
+
 def test_missed_relations_get_suggestions(spark, sf0001):
     answers = requests.answer_search_log(spark, sf0001).where("route = 'relation' and articles > 0 and not found").collect()
     offered = defaultdict(list)
