@@ -43,10 +43,8 @@ def store_topic_profiles(news: DataFrame, topic_table: DataFrame, path: str) ->
     """
     topic_list = topics.normalized_topics(topic_table)
     store.write_profile(profiles_for(news, topic_list), path, topics=topic_list)
-    spark = news.sparkSession
-    return store.read_profile(spark, path).join(
-        broadcast_if_small(topics.normalized_topics(topic_table)), "topic", "left_semi"
-    )
+    wanted = topic_list.withColumn("topic_key", store.topic_key(F.col("topic")))
+    return store.read_profiles(news.sparkSession, path, broadcast_if_small(wanted))
 
 
 def topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

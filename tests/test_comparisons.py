@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import lru_cache
 from hashlib import md5
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import log, sqrt
 
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import normalize_text
 from newslens.operators import topics
-from newslens.plans import batch, deliveries, model, requests, search, trends
+from newslens.plans import batch, chains, deliveries, model, requests, search, trends
 from newslens.plans.tables import DELIVERIES, load_news, load_topics
 from newslens.sources import store
 from newslens.sources.news import NEWS_SCHEMA
@@ -179,6 +179,30 @@ def test_missed_relations_get_suggestions(spark, sf0001):
         assert offered[r["request_id"]] == [keyword for _, keyword in drawn]
 
 
+def test_chains_are_short_and_strong(spark, sf0001):
+    weights = defaultdict(dict)
+    for r in chains.topic_links(load_news(spark, sf0001)).collect():
+        weights[r["source"]][r["target"]] = r["weight"]
+    rows = chains.relation_chains(spark, sf0001).collect()
+    assert len(rows) > 0
+    for r in rows:
+        best, seen, steps = {r["topic"]: 2**63}, {r["topic"]}, 0
+        while best and r["related"] not in best:
+            further = defaultdict(int)
+            for node, strength in best.items():
+                for target, weight in weights.get(node, {}).items():
+                    if target not in seen:
+                        further[target] = max(further[target], min(strength, weight))
+            best, steps = further, steps + 1
+            seen |= best.keys()
+        if not best:
+            assert r["steps"] is r["strength"] is r["chain"] is None
+            continue
+        assert (r["steps"], r["strength"]) == (steps, best[r["related"]])
+        assert (r["chain"][0], r["chain"][-1], len(r["chain"])) == (r["topic"], r["related"], steps + 1)
+        assert min(weights[a][b] for a, b in pairwise(r["chain"])) == r["strength"]
+
+
 def test_search_outputs_equal_their_queries(spark, sf0001):
     rows = batch.topic_search_outputs(spark, sf0001).cache()
     names = {r["output"] for r in rows.select("output").distinct().collect()}
