@@ -241,19 +241,18 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Fit the models on ``text`` and ``lang`` of a bounded sample of labelled rows.
 
-    Rows are taken in the order of a hash of the row, up to about
-    ``sample_chars`` characters a language; every tenth is held back for
-    calibration. Rows without text or language are left out.
+    A hash of the row decides. Each language gets the share of its rows that has
+    about ``sample_chars`` characters, or all of them if it has fewer; every tenth
+    is held back for calibration. Rows without text or language are left out.
     """
     rows = labelled.where("text is not null and lang is not null").select(
         "text", "lang", row_key(seed=1).alias("key")
     )
-    rows = rows.withColumn("slice", F.shiftrightunsigned("key", 52))
-    sizes = rows.groupBy("lang", "slice").agg(F.sum(F.length("text")).alias("chars"))
-    before = F.sum("chars").over(Window.partitionBy("lang").orderBy("slice")) - F.col("chars")
-    last = sizes.select("lang", "slice", before.alias("before")).where(F.col("before") < sample_chars)
-    slices = last.groupBy("lang").agg(F.max("slice").alias("last"))
-    sample = rows.join(F.broadcast(slices), "lang").where(F.col("slice") <= F.col("last"))
+    share = F.try_divide(F.lit(float(sample_chars)), F.sum(F.length("text")))
+    shares = rows.groupBy("lang").agg(share.alias("share"))
+    # The hash as a number from 0 to 1.
+    place = F.shiftrightunsigned("key", 11) / 2.0**53
+    sample = rows.join(F.broadcast(shares), "lang").where(place <= F.coalesce("share", F.lit(1.0)))
     held_back = F.pmod(F.xxhash64("key"), F.lit(10)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,31 +63,26 @@ def _queue() -> Column:
 def _cut(copies: DataFrame, budget: float) -> float:
     """The last finish time with which all copies up to it stay within the budget.
 
-    Only the sums of narrow slices of time meet in one place, then the rows of
-    the one slice in which the budget runs out.
+    Time is cut into slices, of which only the sums meet, and the slice in which
+    the budget runs out is cut again until all its copies finish at one time.
     """
-    sliced = copies.withColumn(
-        "slice", F.least(F.floor(F.col("finish") * SLICES), F.lit(2 * SLICES).cast("bigint"))
-    )
-    sums = sliced.groupBy("slice").agg(F.sum("size").alias("size"))
-    total = F.sum("size").over(Window.orderBy("slice"))
-    over = (
-        sums.select("slice", "size", total.alias("total"))
-        .where(F.col("total") > budget)
-        .orderBy("slice")
-        .first()
-    )
-    if over is None:
-        return inf
-    reached = F.sum("size").over(Window.orderBy("finish")) + F.lit(over["total"] - over["size"])
-    last = (
-        sliced.where(F.col("slice") == over["slice"])
-        .select("finish", reached.alias("reached"))
-        .where(F.col("reached") <= budget)
-        .agg(F.max("finish"))
-        .first()[0]
-    )
-    return nextafter(over["slice"] / SLICES, -inf) if last is None else last
+    low, high = copies.agg(F.min("finish"), F.max("finish")).first()
+    before = 0
+    while low is not None:
+        per_time = SLICES / (high - low) if low < high else 0.0
+        sums = (
+            copies.where(F.col("finish").between(low, high))
+            .groupBy(F.floor((F.col("finish") - low) * per_time).alias("slice"))
+            .agg(F.sum("size").alias("size"), F.min("finish").alias("low"), F.max("finish").alias("high"))
+        )
+        total = F.sum("size").over(Window.orderBy("slice")) + before
+        over = sums.withColumn("total", total).where(F.col("total") > budget).orderBy("slice").first()
+        if over is None:
+            break
+        if over["low"] == over["high"]:
+            return nextafter(over["low"], -inf)
+        low, high, before = over["low"], over["high"], over["total"] - over["size"]
+    return inf
 
 
 def mixing_plan(

@@ -282,3 +282,26 @@ def test_sf_queries_hash_what_operators_return(spark, sf0001):
             assert row["kept_sha256"] == sha256((docs[row["doc_id"]] or "").encode()).hexdigest()
     if "TOKENIZER_DIR" in os.environ:
         assert queries.token_counts(spark, sf0001).where("n_tokens < n_words").count() == 0
+
+
+def test_mix_ends_at_the_last_copy_within_the_budget(spark):
+    rng = np.random.default_rng(5)
+    times = [*rng.random(500), *np.nextafter(0.5, rng.integers(0, 2, 50)), *[0.25] * 50]
+    copies = spark.createDataFrame([(1 + i % 5, float(t)) for i, t in enumerate(times)], "size bigint, finish double")
+    rows = [tuple(r) for r in copies.collect()]
+    for budget in (0, 1, 300, 420, 900, 10_000):
+        within = [t for _, t in rows if sum(s for s, u in rows if u <= t) <= budget]
+        cut = mixing._cut(copies, budget)
+        assert [t for _, t in rows if t <= cut] == within
+
+
+def test_language_sample_is_bounded(spark):
+    # Made up for the test: one language with far more text than the sample takes.
+    rows = [(i, f"{'ab' if i % 50 else 'xy'} {i % 7} " * 50, "aa" if i % 50 else "bb") for i in range(5000)]
+    rows.append((5000, "", "cc"))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("source", F.lit(None).cast("string"))
+    small, whole = language.fit(frame, 50_000), language.fit(frame)
+    assert small.langs == whole.langs == ["aa", "bb"]
+    found = language.identify_language(frame, small)
+    wrong = found.join(frame, "doc_id").where("lang <> lang_pred")
+    assert [r["lang_pred"] for r in wrong.collect()] == ["und"]
