@@ -183,9 +183,9 @@ def build_profile(mentions: DataFrame, url_limit: int = URL_LIMIT) -> DataFrame:
     """One profile row per (topic, keyword) from related mentions.
 
     The mentions are first reduced to (topic, keyword, month, source) cells
-    with partial aggregation before any shuffle. Both the monthly and the
-    publisher breakdowns are regrouped from those few cells; the capped URL
-    lists are found on their own.
+    with partial aggregation before any shuffle. Every cell then counts towards
+    its month and towards its publisher, so that one pass over the mentions
+    gives both breakdowns; the capped URL lists are found in a second one.
     """
     cells = mentions.groupBy("topic", "keyword", "timestamp", "source").agg(
         F.sum("n").alias("n"),
@@ -194,38 +194,44 @@ def build_profile(mentions: DataFrame, url_limit: int = URL_LIMIT) -> DataFrame:
         F.min("archive").alias("amin"),
         F.max("archive").alias("amax"),
     )
-    per_month = cells.groupBy("topic", "keyword", "timestamp").agg(
-        F.sum("n").alias("n"),
-        F.sum("sn").alias("sn"),
-        F.min("amin").alias("amin"),
-        F.max("amax").alias("amax"),
+    month = F.struct(
+        F.lit(True).alias("monthly"), F.col("timestamp").alias("month"), F.lit(None).cast("string").alias("label")
     )
-    main = per_month.groupBy("topic", "keyword").agg(
+    label = F.struct(
+        F.lit(False).alias("monthly"),
+        F.lit(None).cast("int").alias("month"),
+        F.coalesce("source", F.lit(UNKNOWN_SOURCE)).alias("label"),
+    )
+    parts = (
+        cells.select("topic", "keyword", "n", "sn", "rows", "amin", "amax", F.inline(F.array(month, label)))
+        .groupBy("topic", "keyword", "monthly", "month", "label")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("sn").alias("sn"),
+            F.sum("rows").alias("rows"),
+            F.min("amin").alias("amin"),
+            F.max("amax").alias("amax"),
+        )
+    )
+    main = parts.groupBy("topic", "keyword").agg(
         spelling(),
-        F.sum("n").alias("mentions"),
-        F.sum("sn").alias("sn"),
+        F.sum(F.when(F.col("monthly"), F.col("n"))).alias("mentions"),
+        F.sum(F.when(F.col("monthly"), F.col("sn"))).alias("sn"),
         F.min("amin").alias("amin"),
         F.max("amax").alias("amax"),
         F.map_from_entries(
-            F.collect_list(
-                F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "n"))
-            )
+            F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "n")))
         ).alias("by_month"),
-    )
-    per_source = cells.groupBy(
-        "topic", "keyword", F.coalesce("source", F.lit(UNKNOWN_SOURCE)).alias("source")
-    ).agg(F.sum("rows").alias("rows"))
-    by_source = per_source.groupBy("topic", "keyword").agg(
-        F.map_from_entries(F.collect_list(F.struct("source", "rows"))).alias("by_source")
+        F.map_from_entries(
+            F.collect_list(F.when(~F.col("monthly"), F.struct("label", "rows")))
+        ).alias("by_source"),
     )
     urls = (
         newest_urls(mentions, url_limit)
         .groupBy("topic", "keyword")
         .agg(F.sort_array(F.collect_list("archive"), asc=False).alias("urls"))
     )
-    joined = drop_topic_spellings(main).join(by_source, ["topic", "keyword"], "left").join(
-        urls, ["topic", "keyword"], "left"
-    )
+    joined = drop_topic_spellings(main).join(urls, ["topic", "keyword"], "left")
     return joined.select(
         "topic",
         "keyword",

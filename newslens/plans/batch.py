@@ -265,21 +265,7 @@ def ingest(spark: SparkSession, input_path: str, output_path: str) -> IngestResu
     by their physical schema, cast to the declared one, given ``month`` and
     written with an overwrite, so a rerun after a stop stores each row once.
     """
-    by_schema: dict[str, list[str]] = {}
-    rejected: dict[str, str] = {}
-    for path in sources.listed_files(spark, input_path):
-        problems = sources.file_problems(spark, path)
-        if problems:
-            rejected[path] = ", ".join(problems)
-        else:
-            by_schema.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-    parts = [sources.conform_news(spark.read.parquet(*group)) for group in by_schema.values()]
-    if parts:
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-    else:
-        rows = spark.createDataFrame([], sources.NEWS_SCHEMA)
+    rows, rejected = sources.read_conforming(spark, sources.listed_files(spark, input_path))
     parse_months(rows).write.mode("overwrite").parquet(output_path)
     return IngestResult(spark.read.parquet(output_path), rejected)
 

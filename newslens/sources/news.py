@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Files that are checked side by side. Executors read them; the driver only waits.
+CHECKS_AT_ONCE = 32
+
 NEWS_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.IntegerType(), True),
@@ -81,8 +86,8 @@ def schema_problems(schema: T.StructType) -> list[str]:
     return problems
 
 
-def file_problems(spark: SparkSession, path: str) -> list[str]:
-    """Why one file cannot be read as articles without loss; empty when it can.
+def check_file(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """One file's schema as JSON, and why it cannot be read as articles without loss.
 
     Besides the columns' types, values are checked where the file's type is
     wider than the declared one.
@@ -91,15 +96,36 @@ def file_problems(spark: SparkSession, path: str) -> list[str]:
         df = spark.read.parquet(path)
         problems = schema_problems(df.schema)
         if problems:
-            return problems
+            return df.schema.json(), problems
         for name, values in (("keywords", F.map_values("keywords")), ("timestamp", F.array("timestamp"))):
             if "bigint" in df.schema[name].dataType.simpleString():
                 too_wide = F.exists(values, lambda v: v != F.coalesce(v.try_cast("int"), F.lit(0)))
                 if df.where(too_wide).limit(1).count():
                     problems.append(f"column {name} has a value outside the range of int")
     except (PySparkException, Py4JJavaError) as error:
-        return [f"unreadable: {type(error).__name__}"]
-    return problems
+        return "", [f"unreadable: {type(error).__name__}"]
+    return df.schema.json(), problems
+
+
+def read_conforming(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows of all files that can be read as articles, and why each other file cannot.
+
+    Files are grouped by their schema, so the plan grows with the number of
+    schemas, not of files.
+    """
+    with ThreadPoolExecutor(CHECKS_AT_ONCE) as pool:
+        checked = list(pool.map(lambda path: check_file(spark, path), paths))
+    by_schema: dict[str, list[str]] = {}
+    rejected: dict[str, str] = {}
+    for path, (schema, problems) in zip(paths, checked, strict=True):
+        if problems:
+            rejected[path] = ", ".join(problems)
+        else:
+            by_schema.setdefault(schema, []).append(path)
+    rows = spark.createDataFrame([], NEWS_SCHEMA)
+    for group in by_schema.values():
+        rows = rows.unionByName(conform_news(spark.read.parquet(*group)))
+    return rows, rejected
 
 
 def listed_files(spark: SparkSession, path: str) -> list[str]:

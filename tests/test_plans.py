@@ -28,3 +28,8 @@ def test_url_cap_applies_before_the_shuffle(spark, sf0001):
     df.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_articles_are_scanned_once_for_measures_and_once_for_links(spark, sf0001):
+    for job, scans in ((search.topic_graph, 1), (search.relation_summary, 1), (search.topic_profile, 2)):
+        assert _plan(job(spark, sf0001)).count("FileScan parquet") <= scans, job.__name__
