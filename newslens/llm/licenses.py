@@ -5,16 +5,19 @@ others are dropped inside the row that holds the text. What is left is put into
 overlapping windows, at widths of 1, 2, 4 and so on. A window shares a MinHash
 band with a template of its width if their least shingle is the same under the
 band's hash; with enough bands, a notice is as good as never missed. Shared
-bands only name candidates: a template is reported if a window really holds
-enough of its shingles.
+bands only name candidates: a template is found if a window really holds enough
+of its shingles, one with the template's version number among them. Notices of
+different licences or versions share much of their wording, so of the templates
+found at one place only the one that covers most words is reported.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.common import row_key, stored
@@ -33,6 +36,9 @@ TEMPLATES = [
      "permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "You can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation, either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU General Public "
      "License as published by the Free Software Foundation, either version 3 of the License"),
@@ -69,20 +75,23 @@ def bands_needed(containment: float = CONTAINMENT, miss: float = MISS) -> int:
 
 
 def _template_rows(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """``template``, ``license``, ``width``, ``total`` and ``shingle``; a few hundred rows."""
-    rows = [
-        F.struct(
-            F.lit(i).alias("template"),
-            F.lit(name).alias("license"),
-            F.lit(width_of(len(found))).alias("width"),
-            F.lit(len(found)).alias("total"),
-            F.array(*map(F.lit, found)).alias("shingles"),
-        )
-        for i, (name, text) in enumerate(templates)
-        if (found := shingles(text))
-    ]
-    each = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-    return each.select("template", "license", "width", "total", F.explode("shingles").alias("shingle"))
+    """A row for each template and shingle.
+
+    ``at`` is the shingle's place in the template. ``tells`` is true for shingles
+    with all the template's numbers, or for all shingles if it has none.
+    """
+    rows = []
+    for i, (name, text) in enumerate(templates):
+        found = shingles(text)
+        numbers = {w for s in found for w in s.split(" ") if w.isdigit()}
+        of_all = {"template": i, "license": name, "width": width_of(len(found)), "total": len(found)}
+        rows += [
+            of_all | {"at": at, "shingle": s, "tells": numbers <= set(s.split(" "))}
+            for at, s in enumerate(found)
+        ]
+    kind = "template int, license string, width int, total int, at int, shingle string, tells boolean"
+    table = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{kind}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
 def _found_shingles(docs: DataFrame, known: list[str]) -> DataFrame:
@@ -117,6 +126,43 @@ def _signatures(rows: DataFrame, groups: list[str]) -> DataFrame:
     return hashed.groupBy(*groups, "band").agg(F.min("hash").alias("least"))
 
 
+def _best_stretch(hits: Column, total: Column) -> Column:
+    """Where a window holds most of a template: ``n`` shingles, ``back`` (minus the first place), ``last``.
+
+    Words may be put in or left out, but no more than the template has shingles,
+    so that two notices that follow each other are never taken for one.
+    """
+
+    def stretch(hit: Column) -> Column:
+        start = hit["place"] - hit["at"]
+        near = F.filter(hits, lambda h: F.abs(h["place"] - h["at"] - start) <= total)
+        places = F.transform(near, lambda h: h["place"])
+        return F.struct(
+            F.size(F.array_distinct(F.transform(near, lambda h: h["at"]))).alias("n"),
+            (-F.array_min(places)).alias("back"),
+            F.array_max(places).alias("last"),
+        )
+
+    return F.array_max(F.transform(F.filter(hits, lambda h: h["tells"]), stretch))
+
+
+def _best_at_each_place(found: DataFrame, reach: int) -> DataFrame:
+    """Leave out notices around whose middle another licence's template covers more words.
+
+    No notice is longer than ``reach``.
+    """
+    near = Window.partitionBy("row_key").orderBy("place").rangeBetween(-reach, reach)
+    notice = F.struct("license", "place", "last", F.struct("covered", "containment").alias("rank"))
+    middle = (F.col("place") + F.col("last")) / 2
+    beaten = F.exists(
+        "near",
+        lambda o: (o["license"] != F.col("license"))
+        & middle.between(o["place"], o["last"])
+        & (o["rank"] > F.struct("covered", "containment")),
+    )
+    return found.withColumn("near", F.collect_set(notice).over(near)).where(~beaten).drop("near")
+
+
 def license_notices(
     docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT
 ) -> DataFrame:
@@ -143,15 +189,26 @@ def license_notices(
         .select(*window, "template")
         .distinct()
     )
+    hit = F.struct("place", "at", "tells")
     held = (
         windows.join(wanted, ["width", "shingle"])
         .join(candidates, [*window, "template"], "left_semi")
         .groupBy("doc_id", *window, "template", "license", "total")
-        .agg(F.countDistinct("shingle").alias("n"), F.min("place").alias("place"))
-        .withColumn("containment", F.col("n") / F.col("total"))
+        .agg(F.collect_set(hit).alias("hits"))
+        .select("doc_id", "row_key", "license", "total", _best_stretch(F.col("hits"), F.col("total")).alias("best"))
+        .select(
+            "doc_id",
+            "row_key",
+            "license",
+            (F.col("best.n") / F.col("total")).alias("containment"),
+            (F.col("best.n") + SHINGLE_WORDS - 1).alias("covered"),
+            (-F.col("best.back")).alias("place"),
+            (F.col("best.last") + SHINGLE_WORDS - 1).alias("last"),
+        )
     )
+    reach = 2 * max(width_of(len(each)) for each in found) + SHINGLE_WORDS
     return (
-        held.where(F.col("containment") >= containment)
+        _best_at_each_place(held.where(F.col("containment") >= containment).distinct(), reach)
         .groupBy("doc_id", "row_key", "license")
         .agg(F.max("containment").alias("containment"), F.min("place").alias("place"))
     )

@@ -176,6 +176,25 @@ def test_license_notices(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def licenses_in(spark, texts):
+    rows = [(i, t, None, None, None, None, None, None) for i, t in enumerate(texts)]
+    found = licenses.license_notices(spark.createDataFrame(rows, SCHEMA)).collect()
+    return [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(texts))]
+
+
+def test_license_versions_are_told_apart(spark):
+    standard = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation; either version {} of the License, "
+        "or (at your option) any later version."
+    )
+    short = "This work is licensed under the GNU General Public License, version {}."
+    texts = [standard.format(2), standard.format(3), short.format(2), short.format(3)]
+    texts += [f"{short.format(2)} {short.format(3)}", f"{standard.format(3)} {standard.format(2)}"]
+    both = {"GPL-2.0", "GPL-3.0"}
+    assert licenses_in(spark, texts) == [{"GPL-2.0"}, {"GPL-3.0"}, {"GPL-2.0"}, {"GPL-3.0"}, both, both]
+
+
 def test_language_is_learned_from_text(spark, docs, nothing):
     rng = np.random.default_rng(4)
     alphabets = {"xx": "abcde", "yy": "abcfg", "zz": "абвг"}
