@@ -195,6 +195,26 @@ def test_license_versions_are_told_apart(spark):
     assert licenses_in(spark, texts) == [{"GPL-2.0"}, {"GPL-3.0"}, {"GPL-2.0"}, {"GPL-3.0"}, both, both]
 
 
+def test_short_license_notices_are_found(spark):
+    wanted = {
+        "All rights reserved.": "All-Rights-Reserved",
+        "licensed under the MIT License": "MIT",
+        "Distributed under the Apache License, Version 2.0": "Apache-2.0",
+        "available under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "available under the CC BY-SA 3.0 licence": "CC-BY-SA-3.0",
+        "released under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "under the terms of the GNU Lesser General Public License, version 2.1 or later": "LGPL-2.1",
+        "covered by the terms of the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "free software under the GPLv2": "GPL-2.0",
+        "free software under the GNU General Public License": "GPL",
+        "distributed under the ISC license": "ISC",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "the terms of the talks, all rights were reserved": None,
+    }
+    texts = [f"before it {text} after it" for text in wanted] + list(wanted)
+    assert licenses_in(spark, texts) == [{name} - {None} for name in wanted.values()] * 2
+
+
 def test_language_is_learned_from_text(spark, docs, nothing):
     rng = np.random.default_rng(4)
     alphabets = {"xx": "abcde", "yy": "abcfg", "zz": "абвг"}
