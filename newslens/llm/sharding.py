@@ -1,7 +1,8 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Every document starts with a shard of
-its own choice. In each round, linked documents move to the shard that most of
+Documents with equal texts are linked. Large groups are placed first, the
+largest before the others, and only cut where no shard has room for them. Every
+other document starts with a shard of its own choice. In each round, linked documents move to the shard that most of
 their group has chosen among those with room for them, and each shard admits
 groups up to its quota; the others choose again. Documents without links, and
 the few groups for which no shard has room, then even the shards out.
@@ -19,7 +20,7 @@ from newslens.llm.common import attach, row_key, running_total, stored
 SHARDS = 40
 # Bytes that a document takes besides its text.
 OVERHEAD = 16
-# Documents of more than this part of a shard are placed one by one, largest first.
+# Groups and documents of more than this part of a shard are placed one by one, largest first.
 LARGE = 1 / 200
 
 
@@ -34,22 +35,52 @@ def _sized(docs: DataFrame) -> DataFrame:
         row_key().alias("row_key"),
         (F.octet_length(text) + OVERHEAD).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text, F.octet_length(text)).alias("group"),
+        F.xxhash64(text, F.octet_length(text)).alias("unit"),
     )
 
 
-def _in_units(rows: DataFrame, capacity: float) -> DataFrame:
-    """Add ``unit``: the group, or a piece of it if it would fill over half a shard.
+def _cut_groups(groups: list[tuple[int, int]], room: list[float]) -> list[tuple[int, int, int]]:
+    """``group``, the byte of it at which a piece ends, and the piece's shard.
 
-    Twice as many groups as shards at most are that large.
+    Takes the largest piece first and puts it where there is most room. What
+    doesn't fit there is cut off and waits for its turn. Takes what the pieces
+    fill from ``room``.
     """
-    large = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-    large = large.where((F.col("bytes") > capacity / 2) & (F.col("n") > 1)).select(
-        "group", F.ceil(F.col("bytes") / (capacity / 2)).alias("pieces")
-    )
-    piece = F.xxhash64("group", F.pmod("row_key", "pieces"))
-    unit = F.when(F.col("pieces").isNull(), F.col("group")).otherwise(piece)
-    return rows.join(F.broadcast(large), "group", "left").withColumn("unit", unit).drop("pieces", "group")
+    waiting = [(-size, group, 0) for group, size in groups]
+    space = [(-r, j) for j, r in enumerate(room)]
+    heapq.heapify(waiting)
+    heapq.heapify(space)
+    out = []
+    while waiting:
+        size, group, start = heapq.heappop(waiting)
+        left, shard = space[0]
+        # Rounding may leave less than a byte in every shard.
+        part = min(-size, int(-left)) if left <= -1 else -size
+        heapq.heapreplace(space, (left + part, shard))
+        room[shard] -= part
+        out.append((group, start + part, shard))
+        if part < -size:
+            heapq.heappush(waiting, (size + part, group, start + part))
+    return out
+
+
+def _place_groups(rows: DataFrame, room: list[float], capacity: float) -> DataFrame:
+    """Add ``group_shard`` to the documents of large groups; it is null for all others.
+
+    At most 1 / ``LARGE`` of these groups fit in a shard, so the driver can hold them.
+    """
+    sums = rows.groupBy("unit").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
+    large = sums.where((F.col("bytes") > capacity * LARGE) & (F.col("n") > 1)).collect()
+    pieces = _cut_groups([(r["unit"], r["bytes"]) for r in large], room)
+    table = rows.sparkSession.createDataFrame(pieces, "unit bigint, stop bigint, shard int")
+    stops = table.groupBy("unit").agg(F.array_sort(F.collect_list(F.struct("stop", "shard"))).alias("pieces"))
+    found = rows.join(F.broadcast(stops), "unit", "left")
+    inside = running_total(found.where("pieces is not null"), ["unit"], "row_key", "size", "line")
+    # A document belongs to the piece that its middle lies in.
+    ahead = F.filter("pieces", lambda p: p["stop"] >= F.col("line") - F.col("size") / 2)
+    placed = inside.withColumn("group_shard", F.get(ahead, F.lit(0))["shard"]).drop("line", "pieces")
+    others = found.where("pieces is null").drop("pieces").withColumn("group_shard", F.lit(None).cast("int"))
+    return placed.unionByName(others)
 
 
 def _propagate(rows: DataFrame, room: list[float]) -> DataFrame | None:
@@ -130,18 +161,21 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     total, n = rows.agg(F.sum("size"), F.count(F.lit(1))).first()
     capacity = (total or 0) / shards
     room = [capacity] * shards
-    rows = stored(_in_units(rows, capacity))
+    rows = stored(_place_groups(rows, room, capacity))
+    grouped = rows.where("group_shard is not null").withColumnRenamed("group_shard", "shard").drop("unit")
+    rows = rows.where("group_shard is null").drop("group_shard")
     placed = _propagate(rows, room)
     if placed is None:
         rows = rows.withColumn("shard", F.lit(None).cast("int"))
     else:
         rows = stored(attach(rows, placed.select("unit", "n", "shard"), "unit", "row_key", n))
+    rows = rows.drop("unit")
     linked, single = rows.where("shard is not null"), rows.where("shard is null").drop("shard")
     large = _place_large(single, room, capacity)
     single = stored(single.join(F.broadcast(large), "row_key", "left"))
     big = single.where("large_shard is not null").withColumnRenamed("large_shard", "shard")
     small = _fill(single.where("large_shard is null").drop("large_shard"), room)
-    everything = linked.unionByName(big).unionByName(small).withColumn("one", F.lit(1))
+    everything = grouped.unionByName(linked).unionByName(big).unionByName(small).withColumn("one", F.lit(1))
     numbered = running_total(stored(everything), ["shard"], "row_key", "one", "slot", ties=False)
     slot = (F.col("slot") - 1).alias("slot")
     return numbered.select("doc_id", "row_key", "size", "text_crc32", "shard", slot)

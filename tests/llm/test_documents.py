@@ -127,6 +127,18 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, nothing):
     assert sharding.with_shard(nothing, 3).count() == 0
 
 
+def test_groups_are_cut_only_where_no_shard_has_room(spark):
+    # Of 4 shards of 1,000 texts each, the groups fill 0.9, 0.6 and 1.5.
+    sizes = {"a": 900, "b": 600, "c": 1500}
+    texts = [f"{name}{'-' * 9}" for name, n in sizes.items() for _ in range(n)]
+    texts += [f"{i:010}" for i in range(1000)]
+    rows = [(i, t, None, "s", None, None, None, None) for i, t in enumerate(texts)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), 4).toPandas()
+    assert found["doc_id"].nunique() == 4000
+    assert found.groupby("shard")["size"].sum().between(25_900, 26_100).all()
+    assert found.groupby("text_crc32")["shard"].nunique().nlargest(3).tolist() == [2, 1, 1]
+
+
 def test_benchmark_matches_equal_plain_search(spark, docs, nothing):
     rng = np.random.default_rng(3)
 
