@@ -2,7 +2,8 @@ r"""Chat records of any known layout as one training text with a loss mask.
 
 Data sets store conversations as prompts with answers, as instructions or as
 lists of messages. A record's fingerprint, a hash of its nested field paths,
-selects the declared layout that says where its turns are. The turns are then
+selects the declared layout that says where its turns are. Fields that no layout
+uses, such as an id, don't count. The turns are then
 written in one template:
 
     <s>[INST]role[/INST]text</s>
@@ -92,10 +93,21 @@ def as_text(value: Any) -> str:
     return value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
+# Fields that layouts use, and those that lead to them.
+USED = {
+    path[: m.start()] for layout in LAYOUTS for path in layout.paths for m in re.finditer(r"\[\]|\.|$", path)
+}
+
+
 def field_paths(value: Any, path: str = "") -> set[str]:
-    """Paths of all leaves, such as ``messages[].role``; positions in lists don't count."""
+    """Paths of all leaves that layouts use, such as ``messages[].role``; positions in lists don't count.
+
+    An object without any such field is a leaf whose path ends in a dot.
+    """
     if isinstance(value, dict) and value:
-        return set().union(*(field_paths(v, f"{path}.{k}".lstrip(".")) for k, v in value.items()))
+        fields = {f"{path}.{k}".lstrip("."): v for k, v in value.items()}
+        used = [field_paths(v, p) for p, v in fields.items() if p in USED]
+        return set().union(*used) if used else {f"{path}."}
     if isinstance(value, list) and value:
         return set().union(*(field_paths(v, f"{path}[]") for v in value))
     return {path}

@@ -36,3 +36,18 @@ def test_every_layout_gives_the_same_turns(spark):
     digests = {r["conv_id"]: r for r in chat.chat_digests(frame).collect()}
     assert (digests[2]["n_turns"], digests[2]["loss_chars"], digests[13]["n_turns"]) == (2, 4, 0)
     assert chat.chat_digests(frame.where("false")).count() == 0
+
+
+def test_fields_without_turns_are_passed_over():
+    turns = [{"from": "human", "value": "hi", "weight": 0}, {"from": "gpt", "value": "hello"}]
+    found = chat.format_record(json.dumps({"id": "x1", "conversations": turns, "meta": {"lang": ["en"]}}))
+    assert found["layout"] == "exchange"
+    assert chat.read_turns(found["formatted"]) == [("user", "hi"), ("assistant", "hello")]
+    unknown = [
+        {"id": 1},
+        {"id": 1, "prompt": {"a": 1}, "response": "x"},
+        {"messages": ["x", {"role": "user", "content": "hi"}]},
+        {"messages": [[{"role": "user", "content": "hi"}]]},
+        {"system": "be kind", "conversations": turns},
+    ]
+    assert all(chat.format_record(json.dumps(r))["layout"] is None for r in unknown)
