@@ -28,6 +28,8 @@ ORDER = 4
 UNDETERMINED = "und"
 # Characters of each language that the model is fitted on, about.
 SAMPLE_CHARS = 2_000_000
+# A text gives the sample so many parts at most, one after the other.
+PARTS = 100
 # Texts of each language that the rejection limit and the score are calibrated on, at most.
 CALIBRATION_TEXTS = 500
 BLOCK = 1 << 20
@@ -241,19 +243,44 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Fit the models on ``text`` and ``lang`` of a bounded sample of labelled rows.
 
-    A hash of the row decides. Each language gets the share of its rows that has
-    about ``sample_chars`` characters, or all of them if it has fewer; every tenth
-    is held back for calibration. Rows without text or language are left out.
+    Texts are cut into parts of a hundredth of ``sample_chars``. Each language
+    gets the first parts of all its texts, then the second ones and so on, until
+    it has about ``sample_chars`` characters; of the last ones a hash of the row
+    takes a share. Every tenth text is held back for calibration, but never a
+    language's first one by that hash. Rows without language or letters are left out.
     """
-    rows = labelled.where("text is not null and lang is not null").select(
-        "text", "lang", row_key(seed=1).alias("key")
-    )
-    share = F.try_divide(F.lit(float(sample_chars)), F.sum(F.length("text")))
-    shares = rows.groupBy("lang").agg(share.alias("share"))
+    size = max(1, -(-sample_chars // PARTS))
     # The hash as a number from 0 to 1.
     place = F.shiftrightunsigned("key", 11) / 2.0**53
-    sample = rows.join(F.broadcast(shares), "lang").where(place <= F.coalesce("share", F.lit(1.0)))
-    held_back = F.pmod(F.xxhash64("key"), F.lit(10)) == 0
+    rows = (
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[\p{L}\p{M}]"))
+        .select("text", "lang", row_key(seed=1).alias("key"))
+        .withColumn("place", place)
+    )
+    length = F.length("text")
+    last = F.least(F.ceil(length / size), F.lit(PARTS)).cast("int") - 1
+    parts = rows.select("lang", "place", length.alias("length"), F.explode(F.sequence(F.lit(0), last)).alias("part"))
+    chars = F.least(F.lit(size), F.col("length") - F.col("part") * size)
+    sums = parts.groupBy("lang", "part").agg(F.sum(chars).alias("chars"), F.min("place").alias("first"))
+    before = F.sum("chars").over(Window.partitionBy("lang").orderBy("part")) - F.col("chars")
+    share = ((sample_chars - before) / F.col("chars")).alias("share")
+    shares = (
+        sums.select("lang", "part", "first", share)
+        .where("share > 0")
+        .groupBy("lang")
+        .agg(
+            F.min_by("first", "part").alias("first"),
+            F.transform(F.array_sort(F.collect_list(F.struct("part", "share"))), lambda p: p["share"]).alias("shares"),
+        )
+    )
+    is_first = F.col("place") == F.col("first")
+    taken = F.filter(
+        F.sequence(F.lit(0), F.least(last, F.size("shares") - 1)),
+        lambda i: (F.col("place") <= F.get("shares", i)) | (is_first & (i == 0)),
+    )
+    piece = F.explode(F.transform(taken, lambda i: F.substring("text", i * size + 1, F.lit(size)))).alias("text")
+    sample = rows.join(F.broadcast(shares), "lang").select("lang", "key", is_first.alias("is_first"), piece)
+    held_back = (F.pmod(F.xxhash64("key"), F.lit(10)) == 0) & ~F.col("is_first")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter[str]] = {}

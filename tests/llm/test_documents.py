@@ -356,3 +356,13 @@ def test_language_sample_is_bounded(spark):
     found = language.identify_language(frame, small)
     wrong = found.join(frame, "doc_id").where("lang <> lang_pred")
     assert [r["lang_pred"] for r in wrong.collect()] == ["und"]
+
+
+def test_every_language_is_learned(spark):
+    # Made up for the test: languages of one text each, some far longer than the sample takes.
+    rows = [(i, f"{chr(0x4E00 + i)}{chr(0x5E00 + i)} " * (2000 if i % 2 else 5), f"l{i:02}") for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("source", F.lit(None).cast("string"))
+    model = language.fit(frame, 1000)
+    assert model.langs == [lang for _, _, lang in rows]
+    found = by_id(language.identify_language(frame, model))
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
