@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslens.operators.common import broadcast_if_small
 from newslens.session import shared_dir
 
 # A word is a run of characters other than the ASCII white space below.
@@ -70,6 +71,26 @@ def running_total(
     )
 
 
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``place``, from 0 in the given order within each group, and ``width``, the group's rows.
+
+    Rows are dealt out by ranges of that order, so a group of any size is
+    numbered side by side and only the counts of the ranges meet. Rows that are
+    equal in all these columns stay in one range.
+    """
+    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    kept = stored(ranged.withColumn("_at", F.monotonically_increasing_id()))
+    kept = kept.withColumn("_range", F.shiftright("_at", 33))
+    runs = kept.groupBy(group, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(group)
+    before = F.sum("_n").over(whole.orderBy("_range")) - F.col("_n")
+    shifts = runs.select(
+        group, "_range", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("width")
+    )
+    found = kept.join(broadcast_if_small(shifts), [group, "_range"])
+    return found.withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_range", "_shift")
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str, spread: str, n_rows: int) -> DataFrame:
     """Left join of ``rows`` with ``table`` on a bigint ``key`` of which few may hold most rows.
 

@@ -14,6 +14,7 @@ from newslens.llm import (
     lines,
     mixing,
     quality,
+    scoring,
     sharding,
     simhash,
     tokens,
@@ -110,3 +111,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_documents(spark, data_dir))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return found.select("doc_id", digits, "component_id")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scoring.score_texts(_documents(spark, data_dir), ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
