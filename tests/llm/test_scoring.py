@@ -22,9 +22,9 @@ def tokens_of(text):
     return [w.decode() for w in (text or "").encode().lower().split()] + [" "]
 
 
-@pytest.mark.parametrize("share_bytes,chunk_bytes,scored", [(1 << 25, 1 << 22, 1 << 23), (3000, 1000, 500)])
-def test_scores_equal_plain_counts(spark, monkeypatch, share_bytes, chunk_bytes, scored):
-    for name, value in (("SHARE_BYTES", share_bytes), ("CHUNK_BYTES", chunk_bytes), ("SCORED_WORDS", scored), ("MERGED", 3)):
+@pytest.mark.parametrize("sizes", [{}, {"SHARE_BYTES": 3000, "CHUNK_BYTES": 1000, "TASK_WORDS": 500, "COMMON": 20}])
+def test_scores_equal_plain_counts(spark, monkeypatch, sizes):
+    for name, value in sizes.items():
         monkeypatch.setattr(scoring, name, value)
     rng = np.random.default_rng(8)
     vocabulary = [f"W{i}" for i in range(60)]
@@ -60,12 +60,11 @@ def test_what_follows_a_word_sums_to_one():
     hashes = np.sort(rng.integers(0, 2**64, 30, np.uint64))
     keys, n = np.unique(words[:-1] * 30 + words[1:], return_counts=True)
     known = np.bincount(words[1:], minlength=30)
-    pairs = {"words": hashes, "left": keys // 30, "right": keys % 30, "n": n}
-    reader = scoring.Reader(scoring.Trie(pairs, known, int(known.sum()), 30))
+    pairs = {"rare": hashes, "left": keys // 30, "right": keys % 30, "n": n}
+    reader = scoring.Reader(scoring.Trie(pairs, 0), known, int(known.sum()), 30)
     left, right = np.divmod(np.arange(900), 30)
-    after, alone, _ = reader.look_up(left, right)
-    unknown = 1 / reader.trie.all * 10 ** -(reader.trie.left_over / scoring.STEPS)
-    assert (10**after).reshape(30, 30).sum(1) + unknown == pytest.approx(1, abs=2e-3)
+    unknown = 10 ** -(reader.trie.others / scoring.STEPS) / (known.sum() + 31)
+    assert reader.after(left, right).reshape(30, 30).sum(1) + unknown == pytest.approx(1, abs=2e-3)
 
 
 def test_nothing_to_score(spark):
