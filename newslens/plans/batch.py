@@ -39,12 +39,11 @@ def store_topic_profiles(news: DataFrame, topic_table: DataFrame, path: str) ->
 
     Returns the stored rows of these topics, read back from the store. A
     listed topic without any related keyword loses its earlier stored copy.
-    A rerun after a stop rewrites the same partitions, so no topic is doubled.
+    A rerun after a stop replaces what it had written, so no topic is doubled.
     """
     topic_list = topics.normalized_topics(topic_table)
     store.write_profile(profiles_for(news, topic_list), path, topics=topic_list)
-    wanted = topic_list.withColumn("topic_key", store.topic_key(F.col("topic")))
-    return store.read_profiles(news.sparkSession, path, broadcast_if_small(wanted))
+    return store.read_profiles(news.sparkSession, path, broadcast_if_small(topic_list))
 
 
 def topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
