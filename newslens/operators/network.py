@@ -1,9 +1,8 @@
 """Graph computations over topic and keyword relations, as iterated DataFrame jobs.
 
-Both algorithms keep the graph distributed: each round is a join and an
-aggregate, and the working frame is checkpointed into the shared checkpoint
-folder every few rounds so the lineage (and the plan) stays short and a lost
-executor recomputes at most a few rounds.
+All algorithms keep the graph distributed: each round is a join and an
+aggregate, and its result is written to the shared folder, so
+the lineage (and the plan) stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -11,15 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.session import shared_dir
-
-CHECKPOINT_EVERY = 3
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+from newslens.operators.common import attach
+from newslens.session import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -32,18 +24,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     changes, when every node points straight at its component's minimum.
     Returns ``node``, ``component``.
     """
-    _ensure_checkpoint_dir(nodes)
-    current = (
+    current = written(
         edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
-        .checkpoint(eager=True)
     )
+    n_edges = current.count()
     while True:
-        after_large = _large_star(current)
-        # Each round's edges are checkpointed: the convergence test reads
-        # them twice and the next round builds on them.
-        after_small = _small_star(after_large).checkpoint(eager=True)
+        # The convergence test reads each round's edges twice and the next round builds on them.
+        after_small = written(_small_star(_large_star(current, n_edges), n_edges))
         changed = (
             after_small.join(current, ["a", "b"], "left_anti").limit(1).count()
             + current.join(after_small, ["a", "b"], "left_anti").limit(1).count()
@@ -59,35 +48,118 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.select("node", F.coalesce("component", "node").alias("component"))
 
 
-def _neighbours(edges: DataFrame) -> DataFrame:
+def _neighbours(edges: DataFrame, *kept: str) -> DataFrame:
     """Both directions of every undirected edge as (u, v)."""
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v"), *kept).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"), *kept)
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_smallest(adj: DataFrame, n_edges: int) -> DataFrame:
+    """Add ``m``, the smallest neighbour of ``u``; a node with very many neighbours takes no task for itself."""
+    smallest = adj.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    return attach(adj, smallest, "u", "v", n_edges)
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    adj = _neighbours(edges)
-    smallest = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = adj.join(smallest, "u").where(F.col("v") > F.col("u"))
+    out = _with_smallest(_neighbours(edges), n_edges).where(F.col("v") > F.col("u")).select("v", F.least("m", "u").alias("m"))
     return out.select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")).where(
         F.col("a") != F.col("b")
     ).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    adj = _neighbours(edges).where(F.col("v") < F.col("u"))
-    smallest = adj.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = adj.join(smallest, "u").select(F.col("v").alias("x"), "m").unionByName(
-        smallest.select(F.col("u").alias("x"), "m")
-    )
-    return spokes.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
+    spokes = _with_smallest(_neighbours(edges).where(F.col("v") < F.col("u")), n_edges)
+    ends = spokes.select(F.explode(F.array("v", "u")).alias("x"), "m")
+    return ends.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
         F.col("a") != F.col("b")
     ).distinct()
 
 
+def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Divide a weighted graph into communities of high modularity: ``node``, ``community``.
+
+    ``edges`` has ``a``, ``b`` and a positive ``weight``, each pair once. Nodes move
+    to the neighbouring community that raises modularity most, half of them at a
+    time so that neighbours don't swap places; then communities are taken as
+    nodes, until none moves. Nodes that no edges inside a community connect are
+    set apart. A community is named by its smallest node; a node without edges
+    is one of its own.
+    """
+    links = written(edges.where(F.col("a") != F.col("b")).select("a", "b", F.col("weight").cast("double").alias("weight")))
+    whole = links.agg(F.sum("weight")).first()[0]
+    members = written(nodes.select("node", F.col("node").alias("community")).distinct())
+    level = links
+    while whole:
+        found = _moved(level, whole)
+        if found is None:
+            break
+        members = written(
+            members.join(found.withColumnRenamed("node", "community"), "community", "left").select(
+                "node", F.coalesce("target", "community").alias("community")
+            )
+        )
+        level = written(_contracted(level, found))
+    a, b = (members.select(F.col("node").alias(c), F.col("community").alias(f"in_{c}")) for c in "ab")
+    inside = links.join(a, "a").join(b, "b").where("in_a = in_b").select("a", "b")
+    return connected_components(nodes, inside).withColumnRenamed("component", "community")
+
+
+def _contracted(edges: DataFrame, found: DataFrame) -> DataFrame:
+    """The graph of the communities; edges inside one become a loop."""
+    a, b = (found.select(F.col("node").alias(c), F.col("target").alias(f"in_{c}")) for c in "ab")
+    ends = edges.join(a, "a").join(b, "b")
+    return ends.groupBy(F.least("in_a", "in_b").alias("a"), F.greatest("in_a", "in_b").alias("b")).agg(
+        F.sum("weight").alias("weight")
+    )
+
+
+def _moved(edges: DataFrame, whole: float) -> DataFrame | None:
+    """``node`` and ``target``, its community once no move raises modularity; None if none ever did."""
+    both = _neighbours(edges, "weight")
+    loops = edges.where("a = b").select(F.col("a").alias("node"), (2 * F.col("weight")).alias("loop"))
+    degrees = both.where("u <> v").groupBy(F.col("u").alias("node")).agg(F.sum("weight").alias("k"))
+    state = written(
+        degrees.join(loops, "node", "full").select(
+            "node", F.col("node").alias("own"), (F.coalesce("k", F.lit(0.0)) + F.coalesce("loop", F.lit(0.0))).alias("k")
+        )
+    )
+    between = both.where("u <> v")
+    best, best_state, start, idle, turn = -1.0, None, None, 0, 0
+    while True:
+        totals = state.groupBy("own").agg(F.sum("k").alias("total")).withColumnRenamed("own", "there")
+        near = between.join(state.select(F.col("node").alias("v"), F.col("own").alias("there")), "v")
+        ties = near.groupBy(F.col("u").alias("node"), "there").agg(F.sum("weight").alias("ties"))
+        staying = state.select("node", F.col("own").alias("there"), F.lit(0.0).alias("ties"))
+        options = ties.unionByName(staying).groupBy("node", "there").agg(F.sum("ties").alias("ties"))
+        weighed = options.join(state, "node").join(totals, "there")
+        stays = F.col("there") == F.col("own")
+        others = F.col("total") - F.when(stays, F.col("k")).otherwise(0)
+        gain = F.round(F.col("ties") - F.col("k") * others / (2 * whole), 9)
+        choices = written(
+            weighed.groupBy("node", "own", "k").agg(
+                F.max(F.struct(gain.alias("gain"), stays.alias("stays"), F.col("there"))).alias("best"),
+                F.max(F.when(stays, F.col("ties"))).alias("inside"),
+                F.max(F.when(stays, F.col("total"))).alias("total"),
+            )
+        )
+        # Loops stay inside whatever moves, so they don't matter for the comparison.
+        quality = F.sum(F.col("inside") / (2 * whole) - F.col("k") * F.col("total") / (4 * whole * whole))
+        value, wanting = choices.agg(quality, F.count_if(~F.col("best.stays"))).first()
+        start = value if start is None else start
+        idle = 0 if value > best + 1e-6 else idle + 1
+        if value > best:
+            best, best_state = value, state
+        if not wanting or idle == 4:
+            break
+        turn += 1
+        moves = ~F.col("best.stays") & ((F.xxhash64("node", F.lit(turn)) % 2 == 0) | F.lit(wanting == 1))
+        state = choices.select("node", F.when(moves, F.col("best.there")).otherwise(F.col("own")).alias("own"), "k")
+    return best_state.select("node", F.col("own").alias("target")) if best > start + 1e-9 else None
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -109,7 +181,6 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    _ensure_checkpoint_dir(nodes)
     all_nodes = nodes.select("node").distinct()
     n_nodes = all_nodes.count()
     if n_nodes == 0:
@@ -118,10 +189,8 @@ def pagerank(
     shares = edges.join(totals, "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
     )
-    senders = totals.select(F.col("src").alias("node")).checkpoint(eager=True)
-    inner = shares.join(senders.withColumnRenamed("node", "dst"), "dst", "left_semi").checkpoint(
-        eager=True
-    )
+    senders = written(totals.select(F.col("src").alias("node")))
+    inner = written(shares.join(senders.withColumnRenamed("node", "dst"), "dst", "left_semi"))
     base = (1.0 - damping) / n_nodes
 
     def step(ranks: DataFrame, held: float, targets: DataFrame, links: DataFrame) -> DataFrame:
@@ -138,11 +207,8 @@ def pagerank(
 
     ranks = senders.select("node", F.lit(1.0 / n_nodes).alias("rank"))
     held = ranks.agg(F.sum("rank")).first()[0] or 0.0
-    round_no = 0
     while True:
-        round_no += 1
-        new = step(ranks, held, senders, inner)
-        new = new.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
+        new = written(step(ranks, held, senders, inner))
         delta, held = (
             new.join(ranks.withColumnRenamed("rank", "_old"), "node")
             .agg(
@@ -152,7 +218,6 @@ def pagerank(
             .first()
         )
         held = held or 0.0
-        ranks.unpersist()
         ranks = new
         if delta is None or delta < tolerance:
             break

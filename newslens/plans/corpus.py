@@ -13,6 +13,7 @@ from newslens.functions.months import is_valid_month, month_label, month_of
 from newslens.functions.text import is_normal_form, normalize_col
 from newslens.operators import network, profile, topics
 from newslens.plans.tables import load_news, load_stems
+from newslens.session import checkpointed
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +153,15 @@ def topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of topics that are listed together more than with the rest."""
+    nodes = topics.searchable_topics(load_news(spark, data_dir)).select(F.col("topic").alias("node"))
+    edges = topic_pairs(spark, data_dir).toDF("a", "b", "weight")
+    found = checkpointed(network.communities(nodes, edges))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "community").select(F.col("node").alias("topic"), "community", "size")
+
+
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank over topic -> normalised keyword relations."""
     relations = all_topic_relations(spark, data_dir)

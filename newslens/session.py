@@ -8,6 +8,7 @@ scripts and tests; on a cluster, pass the same settings through
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,3 +94,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table below the shared folder once and go on from there.
+
+    For iterated joins: the table's size is known, while a checkpoint keeps the
+    estimate of the plan behind it, which multiplies from round to round.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
