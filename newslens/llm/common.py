@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.operators.common import broadcast_if_small
+from newslens.operators.common import attach, broadcast_if_small
 from newslens.session import shared_dir
 
+__all__ = ["attach", "numbered", "row_key", "running_total", "slice_of", "stored", "word_count"]
+
 # A word is a run of characters other than the ASCII white space below.
 # Python's bytes.split() and bytes.strip() use exactly this set.
 ASCII_SPACES = " \t\n\x0b\x0c\r"
@@ -89,31 +91,3 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     )
     found = kept.join(broadcast_if_small(shifts), [group, "_range"])
     return found.withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_range", "_shift")
-
-
-def attach(rows: DataFrame, table: DataFrame, key: str, spread: str, n_rows: int) -> DataFrame:
-    """Left join of ``rows`` with ``table`` on a bigint ``key`` of which few may hold most rows.
-
-    ``table`` has one row per key: the key, ``n`` (rows that carry it) and one
-    further column. Keys with over a 100,000th of all ``n_rows`` rows, of which
-    there are fewer than 100,000, are broadcast; their rows then meet nobody in
-    the shuffle and are spread over it by the column ``spread``.
-    """
-    value = next(c for c in table.columns if c not in (key, "n"))
-    limit = max(1000, n_rows // 100_000)
-    hot = table.where(F.col("n") > limit).select(
-        F.col(key).alias("_hot_key"), F.col(value).alias("_hot")
-    )
-    rest = table.where(F.col("n") <= limit).select(
-        F.lit(False).alias("_done"), F.col(key).alias("_key"), F.col(value).alias("_rest")
-    )
-    found = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left").withColumns(
-        {
-            "_done_left": F.col("_hot_key").isNotNull(),
-            "_by": F.when(F.col("_hot_key").isNull(), F.col(key)).otherwise(F.col(spread)),
-        }
-    )
-    joined = found.join(
-        rest, (F.col("_by") == F.col("_key")) & (F.col("_done_left") == F.col("_done")), "left"
-    )
-    return joined.select(*rows.columns, F.coalesce("_hot", "_rest").alias(value))

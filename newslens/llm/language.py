@@ -46,6 +46,12 @@ def _letters() -> np.ndarray:
     return np.array([i if unicodedata.category(chr(i))[0] in "LM" else 32 for i in points], np.uint32)
 
 
+@cache
+def _marks() -> np.ndarray:
+    """For every code point: whether it is a mark, which only counts together with a letter."""
+    return np.array([unicodedata.category(chr(i))[0] == "M" for i in range(sys.maxunicode + 1)])
+
+
 def letters_of(text: str | None) -> np.ndarray:
     """Lower-case letters as code points, words apart by one blank, after three ``START``.
 
@@ -55,7 +61,7 @@ def letters_of(text: str | None) -> np.ndarray:
     codes = _letters()[np.frombuffer(raw, np.uint32)]
     codes = np.concatenate([[32], codes, [32]]).astype(np.uint32)
     blank = codes == 32
-    if blank.all():
+    if (blank | _marks()[codes]).all():
         return codes[:0]
     codes = codes[~(blank & np.concatenate([[False], blank[:-1]]))]
     return np.concatenate([np.full(ORDER - 1, START, np.uint32), codes])
@@ -253,7 +259,7 @@ def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     # The hash as a number from 0 to 1.
     place = F.shiftrightunsigned("key", 11) / 2.0**53
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[\p{L}\p{M}]"))
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("text", "lang", row_key(seed=1).alias("key"))
         .withColumn("place", place)
     )

@@ -114,6 +114,10 @@ NAMES = [
     ("Zlib", ["zlib License", "zlib/libpng License"], []),
 ]
 GRANTS = ["under", "under the", "under a", "under an", "terms of the"]
+# Names that also mean other things, such as a league or artistic freedom. Without a
+# version, they only count after a word that speaks of a grant.
+AMBIGUOUS = {"AGPL", "Apache", "Artistic License", "CC BY", "EPL", "GPL", "MPL"}
+GRANTING = ["available", "covered", "distributed", "licensed", "provided", "published", "released", "software"]
 
 
 def short_notices(name: str, called: list[str], versions: list[str]) -> list[tuple[str, str]]:
@@ -130,7 +134,10 @@ def short_notices(name: str, called: list[str], versions: list[str]) -> list[tup
                 forms.append(f"v{number}")
             found += [(f"{name}-{version}", call + form) for form in forms]
     tags = [f"{name}-{version}" for version in versions] or [name]
-    return [(license, f"{grant} {text}") for license, text in found for grant in GRANTS] + [
+    clear = [f"{word} {grant}" for word in GRANTING for grant in GRANTS[:4]] + GRANTS[4:]
+    return [
+        (license, f"{grant} {text}") for license, text in found for grant in (clear if text in AMBIGUOUS else GRANTS)
+    ] + [
         (tag, f"SPDX-License-Identifier: {tag}") for tag in tags
     ]
 

@@ -135,11 +135,20 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     return rows.withColumn("fail_bits", failure_bits())
 
 
+def judged(docs: DataFrame) -> DataFrame:
+    """Every document as ``row``, with all its columns, beside its measurements and ``fail_bits``."""
+    whole = docs.select(F.struct("*").alias("row"), measured("text").alias("m"))
+    return whole.select("row", "m.*").withColumn("fail_bits", failure_bits())
+
+
+def passing(ledger: DataFrame, policy: Policy = STRICT) -> DataFrame:
+    """The documents of a ledger made by ``judged`` that pass ``policy``; no text is measured again."""
+    return ledger.where(passes(policy)).select("row.*")
+
+
 def keep_good(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
     """The documents that pass ``policy``, with all their columns."""
-    whole = docs.select(F.struct("*").alias("row"), measured("text").alias("m"))
-    judged = whole.select("row", "m.*").withColumn("fail_bits", failure_bits())
-    return judged.where(passes(policy)).select("row.*")
+    return passing(judged(docs), policy)
 
 
 def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:

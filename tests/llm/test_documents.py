@@ -227,6 +227,26 @@ def test_short_license_notices_are_found(spark):
     assert licenses_in(spark, texts) == [{name} - {None} for name in wanted.values()] * 2
 
 
+def test_ordinary_sentences_are_no_notices(spark):
+    # Made up for the test: names of licences that mean something else.
+    texts = [
+        "a village under Apache attack", "Under the EPL rules a club may buy", "written under artistic licence",
+        "captured under the Apache flag", "clubs under the MPL umbrella", "sent under cc by the editor",
+        "teams under GPL contracts", "under an Apache helicopter", "under the artistic licence of the painter",
+        "under the MIT roof", "under a BSD diagnosis", "under the general public eye", "under the creative commons of the town",
+        "works under the boost of the state", "a font under the page", "under the public domain of the king",
+        "under the terms of the lease", "under the open sky", "under the expat community", "rights reserved for all",
+    ]
+    assert licenses_in(spark, texts) == [set()] * len(texts)
+    clear = ["released under the Apache licence", "licensed under the EPL", "software under the GPL", "under the MPL 2.0"]
+    assert licenses_in(spark, clear) == [{"Apache"}, {"EPL"}, {"GPL"}, {"MPL-2.0"}]
+
+
+def test_texts_without_letters_have_no_language():
+    assert not any(len(language.letters_of(t)) for t in ("\u2764\ufe0f 123", "\u0301", "12 \u20e3", "", None))
+    assert len(language.letters_of("e\u0301")) == language.ORDER + 3
+
+
 def test_language_is_learned_from_text(spark, docs, nothing):
     rng = np.random.default_rng(4)
     alphabets = {"xx": "abcde", "yy": "abcfg", "zz": "абвг"}
