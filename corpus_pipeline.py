@@ -12,12 +12,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.llm import decontamination, mixing, quality, sharding, simhash
-from newslens.session import shared_dir
+from newslens.session import shared_dir, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass all quality rules."""
-    return quality.keep_good(docs)
+    """Documents that pass all quality rules.
+
+    The ledger of all documents is stored below the shared folder, so another
+    policy can be applied to it without reading the texts again.
+    """
+    return quality.passing(written(quality.judged(docs)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
