@@ -162,6 +162,30 @@ def topic_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(sizes, "community").select(F.col("node").alias("topic"), "community", "size")
 
 
+def coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles by topic, publisher and year with all subtotals.
+
+    ``all_topics``, ``all_sources`` and ``all_years`` say which of the three are
+    taken together; otherwise null is a value of its own. With all topics, an
+    article counts once however many it lists. Articles are counted by all three
+    first, so only those counts are added up in several ways.
+    """
+    year = F.year(month_of("timestamp")).alias("year")
+    news = load_news(spark, data_dir)
+    whole = news.groupBy("source", year).agg(F.count(F.lit(1)).alias("n"))
+    each = topics.all_topic_articles(news).groupBy("topic", "source", year).agg(F.count(F.lit(1)).alias("n"))
+    flags = [F.grouping("source").cast("boolean").alias("all_sources"), F.grouping("year").cast("boolean").alias("all_years")]
+    total = F.sum("n").alias("articles")
+    by_topic = each.groupingSets(
+        [["topic", "source", "year"], ["topic", "source"], ["topic", "year"], ["topic"]], "topic", "source", "year"
+    ).agg(*flags, total)
+    together = whole.cube("source", "year").agg(*flags, total).where("articles > 0")
+    rows = by_topic.withColumn("all_topics", F.lit(False)).unionByName(
+        together.withColumns({"topic": F.lit(None).cast("string"), "all_topics": F.lit(True)})
+    )
+    return rows.select("topic", "source", "year", "all_topics", "all_sources", "all_years", "articles")
+
+
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank over topic -> normalised keyword relations."""
     relations = all_topic_relations(spark, data_dir)

@@ -110,3 +110,12 @@ HEAVY_RELATED_KEYWORDS_SQL = (
     "SELECT t.topic, t.keyword, t.mentions FROM tot t JOIN m USING (topic) "
     "WHERE m.total > 0 AND t.mentions >= 0.01 * m.total"
 )
+COVERAGE_CUBE_SQL = (
+    "WITH rows AS (SELECT row_number() OVER () AS rid, source, significant_keywords, CASE WHEN \"timestamp\" BETWEEN 100000 "
+    "AND 999999 AND \"timestamp\" % 100 BETWEEN 1 AND 12 THEN \"timestamp\" // 100 END AS year FROM news), "
+    "listed AS (SELECT DISTINCT rid, topic, source, year FROM (SELECT rid, source, year, unnest(significant_keywords) AS topic "
+    f"FROM rows) WHERE {NORMAL_FORM_SQL.format(x='topic')}) "
+    "SELECT topic, source, year, false AS all_topics, grouping(source) = 1 AS all_sources, grouping(year) = 1 AS all_years, "
+    "count(*) AS articles FROM listed GROUP BY GROUPING SETS ((topic, source, year), (topic, source), (topic, year), (topic)) "
+    "UNION ALL SELECT NULL, source, year, true, grouping(source) = 1, grouping(year) = 1, count(*) FROM rows GROUP BY CUBE (source, year)"
+)

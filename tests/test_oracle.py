@@ -36,7 +36,7 @@ CASES += [
 CORPUS_QUERIES = [
     "corpus_stats", "normalize_keywords", "parse_months", "month_labels", "parse_archive_urls",
     "url_titles", "publishers", "source_publisher_crosstab", "topic_directory", "all_topic_relations",
-    "keyword_spellings", "topic_pairs", "reciprocal_relations",
+    "keyword_spellings", "topic_pairs", "reciprocal_relations", "coverage_cube",
 ]
 PLAIN = [(name, getattr(corpus, name), getattr(corpus_sql, name.upper() + "_SQL")) for name in CORPUS_QUERIES]
 PLAIN += [
