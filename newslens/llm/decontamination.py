@@ -15,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -24,7 +25,7 @@ from newslens.llm.common import stored
 WINDOW = 10
 SHARD_WORDS = 1_000_000
 # Benchmark text in one broadcast index; a larger benchmark is searched block by block.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 8 << 20
 
 # Bytes to words: A-Z in lower case, other ASCII than letters and digits to blanks.
 TO_WORDS = bytes(
@@ -70,26 +71,37 @@ class BenchmarkSuffixes:
     def __init__(self, items: Iterable[tuple[str | None, str | None]]):
         self.numbers: dict[bytes, int] = {}
         self.names: list[str | None] = []
-        windows: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        pairs: set[int] = set()
+        texts = []
         for name, text in items:
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            length = min(WINDOW, len(ids))
-            for at in range(len(ids) - length + 1) if length else ():
-                windows.setdefault(tuple(ids[at : at + length]), []).append((len(self.names), at))
-            pairs.update((a << 32) + b for a, b in zip(ids, ids[1:], strict=False))
+            words = words_of(text)
+            numbers = (self.numbers.setdefault(w, len(self.numbers) + 1) for w in words)
+            # The blanks behind an item keep windows from running into the next one.
+            texts.append(np.zeros(len(words) + WINDOW, np.int32))
+            texts[-1][: len(words)] = np.fromiter(numbers, np.int32, len(words))
             self.names.append(name)
-        self.lengths = np.array([len(w) for w in windows], np.int64)
-        self.pairs = np.array(sorted(pairs), np.int64)
-        low = np.zeros((len(windows), WINDOW), np.uint32)
-        high = np.full((len(windows), WINDOW), 2**32 - 1, np.uint32)
-        for row, window in enumerate(windows):
-            low[row, : len(window)] = high[row, : len(window)] = window
-        self.low, self.high = _as_key(low), _as_key(high)
-        self.n_places = np.array([len(p) for p in windows.values()], np.int64)
-        self.first_place = np.cumsum(self.n_places) - self.n_places
-        places = np.array([p for ps in windows.values() for p in ps], np.int64).reshape(-1, 2)
-        self.place_item, self.place_at = places[:, 0], places[:, 1]
+        sizes = np.array([len(t) - WINDOW for t in texts], np.int64)
+        begins = np.cumsum(sizes + WINDOW) - sizes - WINDOW
+        ids = np.concatenate([*texts, np.zeros(WINDOW, np.int32)])
+        pairs = (ids[:-1].astype(np.int64) << 32) + ids[1:]
+        self.pairs = np.unique(pairs[(ids[:-1] > 0) & (ids[1:] > 0)])
+
+        n_windows = np.where(sizes > 0, np.maximum(sizes - WINDOW, 0) + 1, 0)
+        item = np.repeat(np.arange(len(texts), dtype=np.int32), n_windows)
+        at = _ranges(np.zeros(len(texts), np.int64), n_windows).astype(np.int32)
+        keys = _as_key(sliding_window_view(ids, WINDOW)[begins[item] + at])
+        order = np.argsort(keys, kind="stable")
+        keys, self.place_item, self.place_at = keys[order], item[order], at[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        self.first_place = np.flatnonzero(new)
+        self.n_places = np.diff(np.append(self.first_place, len(keys)))
+        self.windows = keys[new]
+        self.lengths = np.minimum(sizes[self.place_item[self.first_place]], WINDOW)
+        # A shorter window stands for all suffixes that begin with it.
+        self.short = np.flatnonzero(self.lengths < WINDOW)
+        first = begins[self.place_item[self.first_place[self.short]]]
+        last = sliding_window_view(ids, WINDOW)[first].astype(np.uint32)
+        self.short_ends = _as_key(np.where(last > 0, last, np.uint32(2**32 - 1)))
 
     def _starts(self, ids: np.ndarray) -> np.ndarray:
         """Where the shortest window could start: its word pairs all occur in the benchmark."""
@@ -114,8 +126,10 @@ class BenchmarkSuffixes:
         keys = _as_key(padded[starts[:, None] + np.arange(WINDOW)])
         order = np.argsort(keys, kind="stable")
         suffixes, starts = keys[order], starts[order]
-        first = np.searchsorted(suffixes, self.low, "left")
-        count = np.searchsorted(suffixes, self.high, "right") - first
+        first = np.searchsorted(suffixes, self.windows, "left")
+        stop = np.searchsorted(suffixes, self.windows, "right")
+        stop[self.short] = np.searchsorted(suffixes, self.short_ends, "right")
+        count = stop - first
         return starts[_ranges(first, count)], np.repeat(np.arange(len(count)), count)
 
     def search(self, texts: list[list[int]]) -> list[dict]:

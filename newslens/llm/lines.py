@@ -3,8 +3,9 @@
 A first pass over the texts sets bits in two Bloom filters: one for line keys
 seen at least once, one for keys seen again. The filters of all tasks are
 merged, and a second pass sends only the keys that the second filter suspects
-through a shuffle, where they are counted exactly. The filters have a fixed
-size: if a corpus fills them, more keys are suspected, but none is missed.
+through a shuffle, where they are counted exactly. The filters grow with the
+number of lines, up to ``MAX_FILTER_BITS``: beyond that more keys are
+suspected, but none is missed.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from newslens.llm.common import attach, row_key, stored
 
-FILTER_BITS = 1 << 26
-SEGMENTS = 256
+# With eight bits a line, at most one in twenty keys that stand in one document is suspected.
+BITS_PER_LINE = 8
+MAX_FILTER_BITS = 1 << 31
+SEGMENT_BITS = 1 << 20
+# Lines that a task turns into filter bits at once. Its memory depends on this alone.
+CHUNK_LINES = 1_000_000
 
 
 def line_keys(text: str | None) -> list[bytes]:
@@ -38,64 +43,97 @@ def distinct_digests(text: str | None, min_chars: int) -> list[bytes]:
     return [xxhash.xxh3_128_digest(k) for k in keys]
 
 
-def _places(digests: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits that stand for each digest."""
-    halves = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2) % np.uint64(FILTER_BITS)
-    return halves[:, 0].astype(np.int64), halves[:, 1].astype(np.int64)
+def filter_bits(docs: DataFrame) -> int:
+    """Size of the filters for the lines of ``docs``: a power of two, at least one segment."""
+    lines = docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + F.lit(1).cast("bigint"))).first()[0]
+    wanted = max(SEGMENT_BITS, BITS_PER_LINE * (lines or 0))
+    return min(MAX_FILTER_BITS, 1 << (wanted - 1).bit_length())
 
 
-def _fill_filters(min_chars: int):
-    """Per task: both filters over its lines, in compressed segments."""
+def _places(digests: list[bytes], bits: int) -> np.ndarray:
+    """The two bits that stand for each digest, one row each."""
+    return (np.frombuffer(b"".join(digests), np.uint64) % np.uint64(bits)).astype(np.int64).reshape(-1, 2)
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Ascending places as compressed steps; few bits of a segment are set by one chunk."""
+    return zlib.compress(np.diff(places, prepend=0).astype(np.uint32).tobytes(), 1)
+
+
+def _unpacked(steps: bytes) -> np.ndarray:
+    """The bits of a segment, eight to a byte."""
+    bits = np.zeros(SEGMENT_BITS, bool)
+    bits[np.cumsum(np.frombuffer(zlib.decompress(steps), np.uint32), dtype=np.int64)] = True
+    return np.packbits(bits)
+
+
+def _segments(digests: dict[bytes, bool], bits: int) -> pa.RecordBatch:
+    """Both filters over a chunk of digests, each marked if it was seen again."""
+    places = _places(list(digests), bits)
+    again = np.fromiter(digests.values(), bool, len(digests))
+    once, twice = np.unique(places), np.unique(places[again])
+    used = np.unique(once // SEGMENT_BITS)
+    columns = [pa.array(used, pa.int32())]
+    for found in (once, twice):
+        edges = np.searchsorted(found, [used * SEGMENT_BITS, (used + 1) * SEGMENT_BITS]).T
+        packed = [
+            _packed(found[a:b] - s * SEGMENT_BITS) for s, (a, b) in zip(used, edges, strict=True)
+        ]
+        columns.append(pa.array(packed, pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, ["segment", "once", "twice"])
+
+
+def _fill_filters(min_chars: int, bits: int):
+    """Filters over the lines of a task, chunk by chunk."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(FILTER_BITS, bool), np.zeros(FILTER_BITS, bool)
+        seen: dict[bytes, bool] = {}
         for batch in batches:
-            digests = [d for t in batch.column(0) for d in distinct_digests(t.as_py(), min_chars)]
-            first, second = _places(digests)
-            _, back, n = np.unique(first, return_inverse=True, return_counts=True)
-            again = (n[back] > 1) | (once[first] & once[second])
-            for place in (first, second):
-                once[place] = True
-                twice[place[again]] = True
-        parts = [np.packbits(x).reshape(SEGMENTS, -1) for x in (once, twice)]
-        used = [i for i in range(SEGMENTS) if parts[0][i].any()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32())]
-            + [pa.array([zlib.compress(p[i], 1) for i in used], pa.binary()) for p in parts],
-            ["segment", "once", "twice"],
-        )
+            for text in batch.column(0):
+                for digest in distinct_digests(text.as_py(), min_chars):
+                    seen[digest] = digest in seen
+                if len(seen) >= CHUNK_LINES:
+                    yield _segments(seen, bits)
+                    seen = {}
+        if seen:
+            yield _segments(seen, bits)
 
     return fill
 
 
 def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge segments as they come: what two tasks saw once each was seen twice."""
-    merged: dict[int, list[np.ndarray]] = {}
+    """Merge the rows of each segment, which follow each other: seen once in two chunks is twice."""
+
+    def merged(segment: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"segment": pa.array([segment], pa.int32()), "twice": pa.array([twice.tobytes()], pa.binary())}
+        )
+
+    current = None
     for batch in batches:
-        for row in batch.to_pylist():
-            once, twice = (np.frombuffer(zlib.decompress(row[c]), np.uint8) for c in ("once", "twice"))
-            if (old := merged.get(row["segment"])) is None:
-                merged[row["segment"]] = [once.copy(), twice.copy()]
+        for segment, *steps in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            new_once, new_twice = map(_unpacked, steps)
+            if segment != current:
+                if current is not None:
+                    yield merged(current)
+                current, once, twice = segment, new_once, new_twice
             else:
-                old[1] |= twice | (old[0] & once)
-                old[0] |= once
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(list(merged), pa.int32()),
-            pa.array([m[1].tobytes() for m in merged.values()], pa.binary()),
-        ],
-        ["segment", "twice"],
-    )
+                twice |= new_twice | (once & new_once)
+                once |= new_once
+    if current is not None:
+        yield merged(current)
 
 
 def repeat_filter(docs: DataFrame, min_chars: int = 1) -> np.ndarray:
     """Bits of the filter for line keys that more than one document may hold."""
+    size = filter_bits(docs)
     parts = docs.select("text").mapInArrow(
-        _fill_filters(min_chars), "segment int, once binary, twice binary"
+        _fill_filters(min_chars, size), "segment int, once binary, twice binary"
     )
-    merged = parts.repartition("segment").mapInArrow(_merge_filters, "segment int, twice binary")
-    bits = np.zeros((SEGMENTS, FILTER_BITS // 8 // SEGMENTS), np.uint8)
-    for row in merged.collect():  # SEGMENTS rows at most, FILTER_BITS in all
+    together = parts.repartition("segment").sortWithinPartitions("segment")
+    merged = together.mapInArrow(_merge_filters, "segment int, twice binary")
+    bits = np.zeros((size // SEGMENT_BITS, SEGMENT_BITS // 8), np.uint8)
+    for row in merged.collect():  # MAX_FILTER_BITS in all
         bits[row["segment"]] = np.frombuffer(row["twice"], np.uint8)
     return bits.reshape(-1)
 
@@ -111,7 +149,7 @@ def suspected_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
             digests = [d for ds in each for d in ds]
             rows = np.repeat(np.arange(len(each)), [len(ds) for ds in each])
             hit = np.ones(len(digests), bool)
-            for place in _places(digests):
+            for place in _places(digests, 8 * len(bits)).T:
                 hit &= (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
             kept = np.flatnonzero(hit)
             yield pa.RecordBatch.from_arrays(

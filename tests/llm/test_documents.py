@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -153,7 +154,7 @@ def test_benchmark_matches_equal_plain_search(spark, docs, nothing):
     found = by_id(decontamination.benchmark_matches(frame, benchmark))
     blocks = by_id(decontamination.benchmark_matches(frame, benchmark, block_bytes=20))
     for i, text in enumerate(texts):
-        doc, hit, names = text.split(), set(), set()
+        doc, hit, names, longest = text.split(), set(), set(), 0
         for name, item in items:
             item = (item or "").split()
             size = min(10, len(item))
@@ -162,9 +163,14 @@ def test_benchmark_matches_equal_plain_search(spark, docs, nothing):
                     if doc[b : b + size] == item[a : a + size]:
                         hit |= set(range(b, b + size))
                         names.add(str(name))
-        expected = (len(doc), len(hit), sorted(names))
+                        same = [x == y for x, y in zip(doc[b:], item[a:], strict=False)]
+                        longest = max(longest, [*same, False].index(False))
+        expected = (len(doc), len(hit), longest, sorted(names))
+        starts = [k for k in sorted(hit) if k - 1 not in hit]
+        stops = [k + 1 for k in sorted(hit) if k + 1 not in hit]
         for row in (found[i], blocks[i]):
-            assert (row["n_words"], row["n_hit"], row["items"]) == expected
+            assert (row["n_words"], row["n_hit"], row["longest"], row["items"]) == expected
+            assert [(s["start"], s["stop"]) for s in row["spans"]] == list(zip(starts, stops, strict=True))
     clean = decontamination.without_benchmark(
         docs, spark.createDataFrame([(1, "Seven, eight; NINE")], "item_id bigint, text string")
     )
@@ -281,6 +287,35 @@ def test_shared_lines_go(spark, docs, nothing):
     assert lines.drop_shared_lines(nothing).count() == 0
 
 
+def test_few_unshared_lines_are_suspected(spark):
+    numbered = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat_ws(" ", F.col("id"), i))
+    text = F.concat(F.array_join(numbered, "\n"), F.lit("\nshared"))
+    frame = spark.range(20_000, numPartitions=8).select(
+        F.col("id").alias("doc_id"), text.alias("text"), F.lit("web").alias("source")
+    )
+    assert lines.filter_bits(frame) == 1 << 24
+    suspected = lines.suspected_lines(frame)
+    shared = xxhash.xxh3_128_digest(b"shared")
+    assert suspected.where(F.col("digest") == shared).count() == 20_000
+    assert suspected.where(F.col("digest") != shared).count() < 0.05 * 60 * 20_000
+
+
+def test_chunks_of_lines_fill_the_same_filter(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = ["\n".join(map(str, rng.integers(0, 5_000, 40))) for _ in range(200)]
+    held = Counter(key for text in texts for key in set(text.split("\n")))
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    bits = 2 * lines.SEGMENT_BITS
+    for chunk in (100, 1_000_000):
+        monkeypatch.setattr(lines, "CHUNK_LINES", chunk)
+        parts = pa.Table.from_batches(lines._fill_filters(1, bits)(iter([batch])))
+        merged = pa.Table.from_batches(lines._merge_filters(parts.sort_by("segment").to_batches()))
+        twice = np.unpackbits(np.frombuffer(b"".join(merged["twice"].to_pylist()), np.uint8))
+        for key, n in held.items():
+            places = lines._places([xxhash.xxh3_128_digest(key.encode())], bits)
+            assert twice[places].all() or n == 1
+
+
 def test_fingerprint_is_the_majority_of_hashes():
     words = "The quick brown fox jumps over the lazy dog THE quick brown".split()
     shingles = [" ".join(words[i : i + 3]).lower() for i in range(len(words) - 2)]
