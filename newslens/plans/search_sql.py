@@ -294,4 +294,9 @@ TOPIC_SEARCH_SQL = (
     f"WITH {TA} SELECT $query AS query, $topic AS topic, count(*)::BIGINT AS articles, "
     "count(*) > 0 AS has_results FROM ta"
 )
-RELATION_DRILLDOWN_SQL = RELATION_SUMMARY_SQL
+# The topic asked about or, in a corpus without it, the most covered one.
+COVERED_TOPIC = (
+    "(SELECT t FROM (SELECT unnest(list_distinct(significant_keywords)) AS t FROM news) "
+    "WHERE regexp_full_match(t, '[a-z0-9]+( [a-z0-9]+)*') GROUP BY t ORDER BY t = $topic DESC, count(*) DESC, t LIMIT 1)"
+)
+RELATION_DRILLDOWN_SQL = RELATION_SUMMARY_SQL.replace("$topic", COVERED_TOPIC)
