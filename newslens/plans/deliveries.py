@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.text import normalize_col
 from newslens.operators import topics
-from newslens.operators.common import spread_join
+from newslens.operators.overlap import marks, may_overlap
 from newslens.plans.tables import DELIVERIES, load_news, run_folder
-from newslens.session import checkpointed
+from newslens.session import written
 from newslens.sources import store
 
 # Two articles tell one story if they share at least this part of all their words.
@@ -28,18 +28,20 @@ def articles_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _articles_with_words(news: DataFrame) -> DataFrame:
-    """``id``, ``timestamp``, ``archive`` and ``words`` of every different article of five words or more."""
-    raw = news.where("archive is not null and timestamp is not null").select(
-        "timestamp", "archive", F.array_sort(F.map_keys("keywords")).alias("keys")
-    )
-    articles = raw.distinct().withColumn("id", F.xxhash64("timestamp", "archive", "keys"))
-    word = normalize_col("key").alias("word")
-    entries = articles.select("id", "timestamp", "archive", F.explode("keys").alias("key")).select(
-        "id", "timestamp", "archive", word
+    """``timestamp``, ``archive`` and ``words`` of every different article of five words or more.
+
+    Words are numbers, the rarest in the corpus first.
+    """
+    entries = news.where("archive is not null and timestamp is not null").select(
+        "timestamp", "archive", F.xxhash64(F.array_sort(F.map_keys("keywords"))).alias("keys"), F.explode("keywords").alias("keyword", "_n")
     )
-    words = F.array_sort(F.collect_set("word")).alias("words")
-    found = entries.where("word <> ''").groupBy("id", "timestamp", "archive").agg(words)
-    return found.where(F.size("words") >= MIN_WORDS)
+    spellings = entries.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    forms = written(spellings.select("keyword", "n", normalize_col("keyword").alias("word"))).where("word <> ''")
+    ranked = forms.groupBy("word").agg(F.sum("n").alias("n")).orderBy("n", "word")
+    numbered = ranked.select("word", F.monotonically_increasing_id().alias("number"))
+    numbers = written(forms.join(numbered, "word").select("keyword", "number"))
+    found = topics.with_words(entries.drop("_n"), numbers).groupBy("timestamp", "archive", "keys")
+    return found.agg(F.array_sort(F.collect_set("number")).alias("words")).where(F.size("words") >= MIN_WORDS)
 
 
 def same_stories(news: DataFrame, least: float = SAME_STORY) -> DataFrame:
@@ -47,37 +49,35 @@ def same_stories(news: DataFrame, least: float = SAME_STORY) -> DataFrame:
 
     Articles with equal words are compared once, as one text. Two word lists
     that are similar enough share one of their rarest words, so only lists that
-    meet in such a word are compared in full. Returns ``timestamp``, ``link_a``,
-    ``link_b`` and the highest ``similarity`` of the two links' articles.
+    meet in such a word, and whose marks differ little, are compared in full.
+    Returns ``timestamp``, ``link_a``, ``link_b`` and the highest ``similarity``
+    of the two links' articles.
     """
-    articles = checkpointed(
-        _articles_with_words(news).withColumn("text", F.xxhash64("timestamp", "words"))
-    )
-    texts = articles.select("text", "timestamp", "words").dropDuplicates(["text"])
-    listed = texts.select("text", "timestamp", F.size("words").alias("size"), F.explode("words").alias("word"))
-    frequency = listed.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarest = Window.partitionBy("text").orderBy("n", "word")
+    articles = written(_articles_with_words(news).withColumn("text", F.xxhash64("timestamp", "words")))
+    texts = written(articles.select("text", "timestamp", "words").dropDuplicates(["text"]))
     # Of s words, a similar list holds ceil(least * s) at least, so one of the others and one more.
-    needed = F.ceil(F.col("size") * F.lit(least) - F.lit(1e-9))
-    probes = (
-        spread_join(listed, frequency, ["word"], "text")
-        .withColumn("place", F.row_number().over(rarest))
-        .where(F.col("place") <= F.col("size") - needed + 1)
-        .select("text", "timestamp", "size", "word")
+    needed = F.ceil(F.size("words") * F.lit(least) - F.lit(1e-9)).cast("int")
+    probes = texts.select(
+        "text", "timestamp", F.size("words").alias("size"), marks("words").alias("marks"),
+        F.explode(F.slice("words", F.lit(1), F.size("words") - needed + 1)).alias("word"),
+    )
+    a, b = (
+        probes.select("timestamp", "word", F.col("text").alias(t), F.col("size").alias(f"n_{t}"), F.col("marks").alias(f"marks_{t}"))
+        for t in "ab"
     )
-    a, b = (probes.select("timestamp", "word", F.col("text").alias(t), F.col("size").alias(f"n_{t}")) for t in "ab")
-    sizes = (F.least("n_a", "n_b") >= F.lit(least) * F.greatest("n_a", "n_b") - F.lit(1e-9)) & (F.col("a") < F.col("b"))
-    candidates = a.join(b, ["timestamp", "word"]).where(sizes).select("a", "b").distinct()
+    near = (F.col("a") < F.col("b")) & may_overlap("marks_a", "marks_b", "n_a", "n_b", least)
+    candidates = a.join(b, ["timestamp", "word"]).where(near).select("a", "b").distinct()
     for side in "ab":
         words = texts.select(F.col("text").alias(side), F.col("words").alias(f"words_{side}"))
         candidates = candidates.join(words, side)
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     similar = candidates.select("a", "b", (shared / either).alias("similarity")).where(F.col("similarity") >= least)
-    same = texts.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(1.0).alias("similarity"))
     links = articles.select("text", "timestamp", "archive").distinct()
+    several = articles.groupBy("text").agg((F.min("archive") < F.max("archive")).alias("several")).where("several")
+    same = several.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(1.0).alias("similarity"))
     joined = (
-        similar.unionByName(same)
+        written(similar.unionByName(same))
         .join(links.toDF("a", "timestamp", "link"), "a")
         .join(links.drop("timestamp").toDF("b", "other"), "b")
         .where(F.col("link") != F.col("other"))

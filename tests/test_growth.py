@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from newslens.operators import profile, topics
-from newslens.plans import batch
+from newslens.operators import overlap, profile, topics
+from newslens.plans import batch, deliveries
 from newslens.plans.tables import DELIVERIES
 from newslens.sources import news as sources
 from newslens.streaming import run
@@ -59,3 +59,17 @@ def test_restarted_counts_take_as_many_batches_however_many_files(spark, deliver
     monkeypatch.setattr(run, "run_folder", lambda *_: f"{delivered}/counts")
     assert [tuple(r) for r in run.stream_restart_counts(spark, delivered).collect()] == [("a", 24)]
     assert len(list(Path(f"{delivered}/counts/updates").glob("batch=*"))) <= 5
+
+
+def test_lists_with_little_in_common_are_never_compared_in_full(spark, articles, capsys):
+    lists = spark.createDataFrame([(list("abcde"), list("abcdx")), (list("abcde"), list("vwxyz"))], "a array<string>, b array<string>")
+    marked = lists.select(overlap.marks("a").alias("m_a"), overlap.marks("b").alias("m_b"), F.size("a").alias("n_a"), F.size("b").alias("n_b"))
+    found = [[r[0] for r in marked.select(overlap.may_overlap("m_a", "m_b", "n_a", "n_b", least)).collect()] for least in (4 / 6, 0.8)]
+    assert found[0] == [True, False] and not found[1][1]
+
+
+def test_reprints_shuffle_no_words_as_text(articles, capsys, monkeypatch):
+    kept = []
+    monkeypatch.setattr(deliveries, "written", lambda df: kept.append(df) or df.cache())
+    deliveries.same_stories(articles)
+    assert dict(kept[-3].dtypes)["words"] == "array<bigint>"
