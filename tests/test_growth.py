@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import overlap, profile, topics
-from newslens.plans import batch, deliveries
+from newslens.plans import batch, deliveries, trends
 from newslens.plans.tables import DELIVERIES
 from newslens.sources import news as sources
 from newslens.streaming import run
@@ -68,8 +68,15 @@ def test_lists_with_little_in_common_are_never_compared_in_full(spark, articles,
     assert found[0] == [True, False] and not found[1][1]
 
 
-def test_reprints_shuffle_no_words_as_text(articles, capsys, monkeypatch):
+def test_reprints_shuffle_no_words_as_text(articles, monkeypatch):
     kept = []
     monkeypatch.setattr(deliveries, "written", lambda df: kept.append(df) or df.cache())
     deliveries.same_stories(articles)
     assert dict(kept[-3].dtypes)["words"] == "array<bigint>"
+
+
+def test_topics_compared_in_groups_are_as_similar(spark):
+    rows = [article(0, ["a"], ["w0", "w1", "w2"]), article(1, ["b"], ["w1", "w2", "w3"]), article(2, ["c"], ["w3", "w4", "w0"])]
+    news = spark.createDataFrame(rows, sources.NEWS_SCHEMA)
+    whole, parts = ({(r[0], r[1]): round(r[2], 5) for r in trends.most_similar(news, block=n).collect()} for n in (1000, 2))
+    assert whole == parts and len(whole) == 6
