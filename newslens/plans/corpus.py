@@ -13,7 +13,7 @@ from newslens.functions.months import is_valid_month, month_label, month_of
 from newslens.functions.text import is_normal_form, normalize_col
 from newslens.operators import network, profile, topics
 from newslens.plans.tables import load_news, load_stems
-from newslens.session import checkpointed
+from newslens.session import checkpointed, written
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,24 +188,16 @@ def coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank over topic -> normalised keyword relations."""
-    relations = all_topic_relations(spark, data_dir)
-    normalized = relations.select(
-        F.col("topic").alias("src"), normalize_col("keyword").alias("dst"), "mentions"
-    ).where(F.col("dst") != "")
-    edges = (
-        normalized.where(F.col("dst") != F.col("src"))
-        .groupBy("src", "dst")
-        .agg(F.sum("mentions").alias("weight"))
-        .where(F.col("weight") > 0)
-    )
     news = load_news(spark, data_dir)
+    relations = written(topics.topic_words(news))
+    edges = relations.where("mentions > 0").toDF("src", "dst", "weight")
     nodes = (
         topics.searchable_topics(news)
         .select(F.col("topic").alias("node"))
-        .unionByName(normalized.select(F.col("dst").alias("node")))
+        .unionByName(relations.select(F.col("word").alias("node")))
         .distinct()
     )
-    ranks = network.pagerank(nodes, edges)
+    ranks = network.pagerank(written(nodes), edges)
     return ranks.select("node", "rank")
 
 

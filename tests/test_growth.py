@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import overlap, profile, topics
-from newslens.plans import batch, deliveries, trends
+from newslens.plans import batch, corpus, deliveries, trends
 from newslens.plans.tables import DELIVERIES
 from newslens.sources import news as sources
 from newslens.streaming import run
@@ -80,3 +80,14 @@ def test_topics_compared_in_groups_are_as_similar(spark):
     news = spark.createDataFrame(rows, sources.NEWS_SCHEMA)
     whole, parts = ({(r[0], r[1]): round(r[2], 5) for r in trends.most_similar(news, block=n).collect()} for n in (1000, 2))
     assert whole == parts and len(whole) == 6
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        corpus.keyword_rank,
+    ],
+)
+def test_spellings_are_normalised_ahead(spark, delivered, capsys, job):
+    job(spark, delivered).explain()
+    assert "translate(" not in capsys.readouterr().out
