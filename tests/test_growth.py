@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import overlap, profile, topics
-from newslens.plans import batch, corpus, deliveries, trends
-from newslens.plans.tables import DELIVERIES
+from newslens.plans import batch, chains, corpus, deliveries, trends
+from newslens.plans.tables import DELIVERIES, load_news
 from newslens.sources import news as sources
 from newslens.streaming import run
 
@@ -86,6 +86,7 @@ def test_topics_compared_in_groups_are_as_similar(spark):
     "job",
     [
         corpus.keyword_rank,
+        lambda spark, data_dir: chains.topic_links(load_news(spark, data_dir)),
     ],
 )
 def test_spellings_are_normalised_ahead(spark, delivered, capsys, job):
