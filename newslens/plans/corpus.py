@@ -204,13 +204,17 @@ def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def reciprocal_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic pairs each found among the other's related keywords, with both strengths."""
     news = load_news(spark, data_dir)
-    relations = all_topic_relations(spark, data_dir).select(
-        "topic", "keyword", "mentions", normalize_col("keyword").alias("other")
+    # Only keywords that are topics themselves can be related both ways.
+    directory = topics.searchable_topics(news).withColumnRenamed("topic", "word")
+    named = written(topics.normal_forms(news).join(directory, "word", "left_semi"))
+    mentions = topics.with_words(topics.keyword_mentions(topics.all_topic_articles(news)), named)
+    candidates = (
+        mentions.where(F.col("word") != F.col("topic"))
+        .groupBy("topic", "keyword", F.col("word").alias("other"))
+        .agg(F.sum("n").alias("mentions"))
     )
-    directory = topics.searchable_topics(news).withColumnRenamed("topic", "other")
-    candidates = relations.join(directory, "other", "left_semi")
     order = Window.partitionBy("topic", "other").orderBy(F.col("mentions").desc(), F.col("keyword").asc())
-    best = candidates.withColumn("_pick", F.row_number().over(order)).where("_pick = 1")
+    best = written(candidates.withColumn("_pick", F.row_number().over(order)).where("_pick = 1"))
     forward = best.select(
         F.col("topic").alias("topic_a"), F.col("other").alias("topic_b"), F.col("mentions").alias("mentions_ab")
     ).where(F.col("topic_a") < F.col("topic_b"))
