@@ -86,6 +86,7 @@ def test_topics_compared_in_groups_are_as_similar(spark):
     "job",
     [
         corpus.keyword_rank,
+        trends.topic_bursts,
         corpus.reciprocal_relations,
         lambda spark, data_dir: chains.topic_links(load_news(spark, data_dir)),
     ],
