@@ -92,6 +92,6 @@ def test_topics_compared_in_groups_are_as_similar(spark):
         lambda spark, data_dir: chains.topic_links(load_news(spark, data_dir)),
     ],
 )
-def test_spellings_are_normalised_ahead(spark, delivered, capsys, job):
-    job(spark, delivered).explain()
+def test_spellings_are_normalised_ahead(spark, sf0001, capsys, job):
+    job(spark, sf0001).explain()
     assert "translate(" not in capsys.readouterr().out
