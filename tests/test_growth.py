@@ -95,3 +95,9 @@ def test_topics_compared_in_groups_are_as_similar(spark):
 def test_spellings_are_normalised_ahead(spark, sf0001, capsys, job):
     job(spark, sf0001).explain()
     assert "translate(" not in capsys.readouterr().out
+
+
+def test_an_article_goes_whole_to_where_its_topic_is_profiled(spark, articles, capsys):
+    batch.profiles_for(articles, spark.createDataFrame([("a",), ("b",)], "topic string")).explain()
+    after_shuffle, shuffle, _ = capsys.readouterr().out.partition("REPARTITION_BY_NUM")
+    assert shuffle and "Generate explode(keywords" in after_shuffle
