@@ -101,3 +101,10 @@ def test_an_article_goes_whole_to_where_its_topic_is_profiled(spark, articles, c
     batch.profiles_for(articles, spark.createDataFrame([("a",), ("b",)], "topic string")).explain()
     after_shuffle, shuffle, _ = capsys.readouterr().out.partition("REPARTITION_BY_NUM")
     assert shuffle and "Generate explode(keywords" in after_shuffle
+
+
+def test_both_passes_over_the_profiled_mentions_read_one_shuffle(spark, articles, capsys):
+    found = batch.profiles_for(articles, spark.createDataFrame([("a",), ("b",)], "topic string"))
+    found.collect()
+    found.explain()
+    assert "ReusedExchange" in capsys.readouterr().out.split("Initial Plan")[0]
