@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import normalize_col
 from newslens.operators import topics
 from newslens.plans.tables import load_news
 from newslens.session import written
@@ -28,10 +27,9 @@ def _tones(articles: DataFrame) -> DataFrame:
     )
 
 
-def _keywords(articles: DataFrame) -> DataFrame:
+def _keywords(articles: DataFrame, forms: DataFrame) -> DataFrame:
     """The keyword whose share of a publisher's mentions exceeds its share among the others by most."""
-    spellings = topics.keyword_mentions(articles).groupBy("topic", "source", "keyword").agg(F.sum("n").alias("n"))
-    words = spellings.select("topic", "source", normalize_col("keyword").alias("word"), "n")
+    words = topics.with_words(topics.keyword_mentions(articles), forms)
     related = words.where((F.col("word") != "") & (F.col("word") != F.col("topic")))
     mentions = written(related.groupBy("topic", "source", "word").agg(F.sum("n").alias("own")))
 
@@ -68,7 +66,7 @@ def compare_publishers(articles: DataFrame) -> DataFrame:
     publisher stresses most (null if it stresses none). Articles without a label
     count among the others; a missing tone counts as 0.
     """
-    return _tones(articles).join(_keywords(articles), ["topic", "source"], "left")
+    return _tones(articles).join(_keywords(articles, topics.normal_forms(articles)), ["topic", "source"], "left")
 
 
 def publisher_angles(spark: SparkSession, data_dir: str) -> DataFrame:

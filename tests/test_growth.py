@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import overlap, profile, topics
-from newslens.plans import batch, chains, corpus, deliveries, requests, trends
+from newslens.plans import batch, chains, corpus, deliveries, publishers, requests, trends
 from newslens.plans.tables import DELIVERIES, load_news
 from newslens.sources import news as sources
 from newslens.streaming import run
@@ -89,6 +89,7 @@ def test_topics_compared_in_groups_are_as_similar(spark):
         requests.answer_search_log,
         trends.topic_bursts,
         corpus.reciprocal_relations,
+        publishers.publisher_angles,
         lambda spark, data_dir: chains.topic_links(load_news(spark, data_dir)),
     ],
 )
