@@ -1,5 +1,6 @@
 """Jobs over many articles, files and topics: work is shared out, and results stay the same."""
 
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -109,3 +110,20 @@ def test_both_passes_over_the_profiled_mentions_read_one_shuffle(spark, articles
     found.collect()
     found.explain()
     assert "ReusedExchange" in capsys.readouterr().out.split("Initial Plan")[0]
+
+
+def test_only_topics_with_few_keywords_are_searched_for_all_suggestions(spark, monkeypatch):
+    """Topic ``a`` has 300 keywords and ``b`` six, all made up for the test."""
+    rows = [article(3, ["a"], [f"w{i}" for i in range(300)]), article(3, ["b"], [f"w{i}" for i in range(6)])]
+    news = spark.createDataFrame(rows, sources.NEWS_SCHEMA)
+    log = spark.sql(
+        "select id as request_id, topic as session_id, route, if(route = 'search', topic, 'none') as argument, "
+        "timestamp_seconds(id) as requested_at, timestamp_seconds(id) as received_at "
+        "from values (1L, 'a', 'search'), (2L, 'a', 'relation'), (3L, 'b', 'search'), (4L, 'b', 'relation') as t(id, topic, route)"
+    )
+    asked, offered = [], requests._offered
+    monkeypatch.setattr(requests, "_offered", lambda n, t, *a: asked.append({r[0] for r in t.collect()}) or offered(n, t, *a))
+    found = {(r["topic"], r["position"]): r["keyword"] for r in requests.suggestions_on_miss(news, log).collect()}
+    drawn = {t: sorted((f"w{i}" for i in range(n)), key=lambda w: md5(f"42:{w}".encode()).hexdigest())[:5] for t, n in (("a", 300), ("b", 6))}
+    assert found == {(t, i + 1): w for t, words in drawn.items() for i, w in enumerate(words)}
+    assert asked == [{"a", "b"}, {"b"}]
