@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import overlap, profile, topics
-from newslens.plans import batch, chains, corpus, deliveries, publishers, requests, trends
+from newslens.plans import batch, chains, corpus, deliveries, finding, publishers, requests, trends
 from newslens.plans.tables import DELIVERIES, load_news
 from newslens.sources import news as sources
 from newslens.streaming import run
@@ -127,3 +127,13 @@ def test_only_topics_with_few_keywords_are_searched_for_all_suggestions(spark, m
     drawn = {t: sorted((f"w{i}" for i in range(n)), key=lambda w: md5(f"42:{w}".encode()).hexdigest())[:5] for t, n in (("a", 300), ("b", 6))}
     assert found == {(t, i + 1): w for t, words in drawn.items() for i, w in enumerate(words)}
     assert asked == [{"a", "b"}, {"b"}]
+
+
+def test_matches_of_searches_are_dealt_over_tasks_by_their_number(spark, articles, scratch, monkeypatch):
+    searches = spark.createDataFrame([("w1 w3",), ("a",)], "search string")
+    finding.build_word_index(articles, f"{scratch}/whole")
+    whole = finding.search_articles(spark, f"{scratch}/whole", searches).collect()
+    monkeypatch.setattr(finding, "ARTICLES_PER_TASK", 7)
+    monkeypatch.setattr(finding, "MATCHES_PER_TASK", 5)
+    finding.build_word_index(articles, f"{scratch}/dealt")
+    assert sorted(finding.search_articles(spark, f"{scratch}/dealt", searches).collect()) == sorted(whole) != []
