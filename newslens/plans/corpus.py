@@ -12,7 +12,7 @@ from newslens.functions import archive
 from newslens.functions.months import is_valid_month, month_label, month_of
 from newslens.functions.text import is_normal_form, normalize_col
 from newslens.operators import network, profile, topics
-from newslens.plans.tables import load_news, load_stems
+from newslens.plans.tables import load_news, load_news_finely, load_stems
 from newslens.session import checkpointed, written
 
 
@@ -93,7 +93,7 @@ def topic_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_topic_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions, tone and articles for every (searchable topic, related keyword)."""
-    news = load_news(spark, data_dir)
+    news = load_news_finely(spark, data_dir)
     mentions = topics.keyword_mentions(topics.all_topic_articles(news))
     return profile.relation_measures(mentions)
 

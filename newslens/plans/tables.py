@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.session import ensure_job_settings, shared_dir
+from newslens.session import ensure_job_settings, finely_reading, shared_dir
 from newslens.sources import news as sources
 
 # Example arguments for the single-topic jobs: the corpus' most covered topic
@@ -36,6 +36,18 @@ def load_news(spark: SparkSession, data_dir: str, name: str = "news") -> DataFra
     return sources.scan_news(spark, table_path(data_dir, name))
 
 
+def load_news_finely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``load_news`` in small parts, for jobs that sum up nearly as many groups as there are mentions.
+
+    Each task keeps its groups in memory before they are shuffled, so what it
+    reads bounds what it needs.
+    """
+    ensure_job_settings(spark)
+    news = sources.scan_news(finely_reading(spark), table_path(data_dir, "news"))
+    # The way of reading stays with the table; the union belongs to the caller's session.
+    return spark.createDataFrame([], sources.NEWS_SCHEMA).unionByName(news)
+
+
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_job_settings(spark)
     return sources.scan_requests(spark, table_path(data_dir, "search_requests"))
@@ -73,6 +85,7 @@ __all__ = [
     "EXAMPLE_QUERY",
     "EXAMPLE_RELATED",
     "load_news",
+    "load_news_finely",
     "load_requests",
     "load_stems",
     "load_topics",

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 # whole (possibly skewed) group had been shuffled.
 WINDOW_GROUP_LIMIT = 5000
 
+# Most of a table that a task reads where it holds a row for every mention in memory.
+SPLIT_BYTES = 16 << 20
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -62,6 +65,13 @@ def ensure_job_settings(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT))
 
 
+def finely_reading(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` whose tasks read at most ``SPLIT_BYTES`` of a table each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(SPLIT_BYTES))
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

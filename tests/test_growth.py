@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from newslens import session
 from newslens.operators import overlap, profile, topics
 from newslens.plans import batch, chains, corpus, deliveries, finding, publishers, requests, trends
-from newslens.plans.tables import DELIVERIES, load_news
+from newslens.plans.tables import DELIVERIES, load_news, load_news_finely
 from newslens.sources import news as sources
 from newslens.streaming import run
 
@@ -137,3 +138,11 @@ def test_matches_of_searches_are_dealt_over_tasks_by_their_number(spark, article
     monkeypatch.setattr(finding, "MATCHES_PER_TASK", 5)
     finding.build_word_index(articles, f"{scratch}/dealt")
     assert sorted(finding.search_articles(spark, f"{scratch}/dealt", searches).collect()) == sorted(whole) != []
+
+
+def test_tables_are_read_in_small_parts_for_sums_of_many_groups(spark, delivered, monkeypatch):
+    monkeypatch.setattr(session, "SPLIT_BYTES", 500)
+    found = corpus.all_topic_relations(spark, delivered)
+    assert found.sparkSession is spark and found.count() == 36
+    whole, parts = load_news(spark, delivered), load_news_finely(spark, delivered)
+    assert parts.rdd.getNumPartitions() > whole.rdd.getNumPartitions() + 8  # those of the union's empty side
