@@ -146,3 +146,8 @@ def test_tables_are_read_in_small_parts_for_sums_of_many_groups(spark, delivered
     assert found.sparkSession is spark and found.count() == 36
     whole, parts = load_news(spark, delivered), load_news_finely(spark, delivered)
     assert parts.rdd.getNumPartitions() > whole.rdd.getNumPartitions() + 8  # those of the union's empty side
+
+
+def test_articles_keywords_are_summed_without_sorting(articles, capsys):
+    trends._entries(articles.withColumns({"id": F.monotonically_increasing_id(), "month": F.current_date()})).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
