@@ -24,7 +24,7 @@ import re
 import sys
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ASCII_SPACE = " \t\n\r\x0b\x0c"
@@ -72,20 +72,17 @@ def fold_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(one_from), "".join(one_to), expansions
 
 
-def normalize_col(col: Column | str) -> Column:
-    """Column form of ``norm``; agrees with ``normalize_text`` on every string."""
-    column = F.col(col) if isinstance(col, str) else col
-    one_from, one_to, expansions = fold_tables()
-    lowered = F.lower(column)
-    translated = F.translate(lowered, one_from, one_to)
+def _has_expansion(translated: Column) -> Column:
     # Deleting the expansion characters with translate (a hash lookup per
     # character) and comparing lengths finds strings that hold one; a regex
     # class of several hundred characters would be scanned linearly instead.
-    expansion_chars = "".join(expansions)
-    has_expansion = F.length(F.translate(translated, expansion_chars, "")) != F.length(translated)
-    expansion_map = F.create_map(*[F.lit(x) for kv in expansions.items() for x in kv])
-    expanded = F.when(
-        has_expansion,
+    return F.length(F.translate(translated, "".join(fold_tables()[2]), "")) != F.length(translated)
+
+
+def _expanded(translated: Column) -> Column:
+    expansion_map = F.create_map(*[F.lit(x) for kv in fold_tables()[2].items() for x in kv])
+    return F.when(
+        _has_expansion(translated),
         F.array_join(
             F.transform(
                 F.split(translated, ""),
@@ -94,6 +91,14 @@ def normalize_col(col: Column | str) -> Column:
             "",
         ),
     ).otherwise(translated)
+
+
+def normalize_col(col: Column | str) -> Column:
+    """Column form of ``norm``; agrees with ``normalize_text`` on every string."""
+    column = F.col(col) if isinstance(col, str) else col
+    one_from, one_to, _ = fold_tables()
+    lowered = F.lower(column)
+    expanded = _expanded(F.translate(lowered, one_from, one_to))
     folded = F.when(F.octet_length(lowered) == F.length(lowered), lowered).otherwise(
         F.regexp_replace(expanded, r"[^\x00-\x7F]", "")
     )
@@ -102,6 +107,27 @@ def normalize_col(col: Column | str) -> Column:
     return F.trim(collapsed)
 
 
+def with_normal_forms(df: DataFrame, strings: str, name: str) -> DataFrame:
+    """Add ``name``: the ``norm`` of each string of the array column ``strings``, which holds no nulls.
+
+    The strings of a row are folded together, as lines of one text, which takes
+    a fraction of the time of folding each. An empty array gives one empty string.
+    """
+    one_from, one_to, _ = fold_tables()
+    # A line break inside a string counts as a space, as any white space does.
+    lines = F.array_join(F.transform(strings, lambda s: F.replace(s, F.lit("\n"), F.lit(" "))), "\n")
+    # A step of its own, so that it is worked out once however often the next one names it.
+    translated = df.withColumn(name, F.translate(F.lower(lines), one_from, one_to))
+    expanded = F.when(
+        _has_expansion(F.col(name)), F.array_join(F.transform(F.split(name, "\n"), _expanded), "\n")
+    ).otherwise(F.col(name))
+    folded = F.when(F.octet_length(name) == F.length(name), F.col(name)).otherwise(
+        F.regexp_replace(expanded, r"[^\x00-\x7F]+", "")
+    )
+    spaced = F.regexp_replace(folded, r"[^a-z0-9\n]+", " ")
+    return translated.withColumn(name, F.transform(F.split(spaced, "\n"), lambda s: F.trim(s)))
+
+
 # DuckDB stand-in for norm over the corpus vocabulary: strip_accents covers
 # the decompositions that occur in keyword spellings (accents and cedillas).
 # It does not expand ligatures or fractions, so it is only used to check

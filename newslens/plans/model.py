@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.months import month_of
-from newslens.functions.text import normalize_col
+from newslens.functions.text import with_normal_forms
 from newslens.plans.tables import load_news, run_folder
 from newslens.session import checkpointed
 
@@ -29,21 +29,26 @@ MAX_ITERATIONS = 25
 PARTS = 100
 
 
-def _words() -> Column:
-    """An article's normalised keywords, each repeated in proportion to its mentions."""
+def _with_words(news: DataFrame) -> DataFrame:
+    """Add ``_words``, an article's normalised keywords, each repeated in proportion to its mentions."""
     counted = F.filter(F.map_entries("keywords"), lambda e: e["value"] > 0)
-    total = F.aggregate(counted, F.lit(0.0), lambda sum_, e: sum_ + e["value"])
-    repeated = F.transform(
-        counted,
-        lambda e: F.array_repeat(normalize_col(e["key"]), F.ceil(e["value"] * PARTS / total).cast("int")),
+    entries = news.withColumn("_counted", counted).withColumn("_keys", F.col("_counted.key"))
+    total = F.aggregate("_counted", F.lit(0.0), lambda sum_, e: sum_ + e["value"])
+    rows = with_normal_forms(entries.withColumn("_total", total), "_keys", "_forms")
+
+    def repeat(word: Column, entry: Column) -> Column:
+        times = F.ceil(entry["value"] * PARTS / F.col("_total")).cast("int")
+        return F.array_repeat(word, F.when(word == "", 0).otherwise(times))
+
+    repeated = F.zip_with("_forms", "_counted", repeat)
+    return rows.withColumn("_words", F.coalesce(F.flatten(repeated), F.array().cast("array<string>"))).drop(
+        "_counted", "_keys", "_total", "_forms"
     )
-    words = F.filter(F.flatten(repeated), lambda w: w != "")
-    return F.coalesce(words, F.array().cast("array<string>"))
 
 
 def with_features(news: DataFrame) -> DataFrame:
     """Add ``month`` and ``features``, the share of each hashed keyword in the article's mentions."""
-    rows = news.withColumns({"month": month_of("timestamp"), "_words": _words()})
+    rows = _with_words(news).withColumn("month", month_of("timestamp"))
     counted = HashingTF(numFeatures=FEATURES, inputCol="_words", outputCol="_counts").transform(rows)
     shares = Normalizer(p=1.0, inputCol="_counts", outputCol="features").transform(counted)
     return shares.drop("_words", "_counts")
@@ -61,9 +66,9 @@ def train_tone_model(news: DataFrame, split: str = SPLIT_MONTH) -> ToneModel:
 
     Without any article to learn from, all predictions are null.
     """
-    rows = checkpointed(with_features(news))
+    toned = with_features(news.where("sentiment is not null")).where("month is not null")
+    labelled = checkpointed(toned.select("month", "sentiment", "features"))
     early = F.col("month") < F.lit(split).cast("date")
-    labelled = rows.where("sentiment is not null and month is not null")
     train = labelled.where(early)
     n, mean = train.agg(F.count(F.lit(1)), F.avg("sentiment")).first()
     model = None
@@ -91,7 +96,7 @@ def train_tone_model(news: DataFrame, split: str = SPLIT_MONTH) -> ToneModel:
         error(F.lit(mean)).alias("baseline_rmse"),
         error(F.col("predicted_sentiment")).alias("rmse"),
     )
-    scored = predict(rows.where("sentiment is null")).select(
+    scored = predict(with_features(news.where("sentiment is null"))).select(
         "timestamp", "source", "keywords", "significant_keywords", "archive", "predicted_sentiment"
     )
     return ToneModel(model, metrics, scored)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newslens import session
 from newslens.operators import overlap, profile, topics
-from newslens.plans import batch, chains, corpus, deliveries, finding, publishers, requests, trends
+from newslens.plans import batch, chains, corpus, deliveries, finding, model, publishers, requests, trends
 from newslens.plans.tables import DELIVERIES, load_news, load_news_finely
 from newslens.sources import news as sources
 from newslens.streaming import run
@@ -151,3 +151,10 @@ def test_tables_are_read_in_small_parts_for_sums_of_many_groups(spark, delivered
 def test_articles_keywords_are_summed_without_sorting(articles, capsys):
     trends._entries(articles.withColumns({"id": F.monotonically_increasing_id(), "month": F.current_date()})).explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_tone_is_learned_from_stored_features_alone(articles, monkeypatch):
+    stored = []
+    monkeypatch.setattr(model, "checkpointed", lambda df: stored.append(df.columns) or df.cache())
+    model.train_tone_model(articles)
+    assert stored == [["month", "sentiment", "features"]]

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from newslens.functions.text import is_normal_form, normalize_col, normalize_text
+from newslens.functions.text import is_normal_form, normalize_col, normalize_text, with_normal_forms
 
 CASES = [
     ("Saúde", "saude"),
@@ -72,3 +72,10 @@ def test_corpus_vocabulary_both_forms(spark, sf0001):
     )
     assert keys
     assert all(normalize_text(r.k) == r.n for r in keys)
+
+
+def test_strings_of_an_array_are_folded_together(spark):
+    odd = ["Água\nfria", "½ x", "", " \t", "ΣΑΣ", "İI", "K™…", "ﬁn\n", "a\u0085b", "日本 x", "plain"]
+    rows = spark.createDataFrame([(odd,), (["plain", "A  b"],), ([],), (None,)], "words array<string>")
+    found = [r["forms"] for r in with_normal_forms(rows, "words", "forms").collect()]
+    assert found == [[normalize_text(w) for w in odd], ["plain", "a b"], [""], None]
