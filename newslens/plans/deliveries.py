@@ -11,7 +11,7 @@ from newslens.functions.text import normalize_col
 from newslens.operators import topics
 from newslens.operators.overlap import marks, may_overlap
 from newslens.plans.tables import DELIVERIES, load_news, run_folder
-from newslens.session import written
+from newslens.session import finely_reading, written
 from newslens.sources import store
 
 # Two articles tell one story if they share at least this part of all their words.
@@ -22,8 +22,10 @@ MIN_WORDS = 5
 def articles_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one delivery after the other to a store of articles by topic; returns its whole content."""
     path = run_folder(spark, "articles-by-topic")
+    # Each task sorts all it reads, which should fit in its memory.
+    reader = finely_reading(spark)
     for name in DELIVERIES:
-        store.add_articles(topics.all_topic_articles(load_news(spark, data_dir, name)), path, name)
+        store.add_articles(topics.all_topic_articles(load_news(reader, data_dir, name)), path, name)
     return store.read_articles(spark, path)
 
 

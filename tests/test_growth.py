@@ -11,6 +11,7 @@ from newslens.operators import overlap, profile, topics
 from newslens.plans import batch, chains, corpus, deliveries, finding, model, publishers, requests, trends
 from newslens.plans.tables import DELIVERIES, load_news, load_news_finely
 from newslens.sources import news as sources
+from newslens.sources import store
 from newslens.streaming import run
 
 
@@ -158,3 +159,20 @@ def test_tone_is_learned_from_stored_features_alone(articles, monkeypatch):
     monkeypatch.setattr(model, "checkpointed", lambda df: stored.append(df.columns) or df.cache())
     model.train_tone_model(articles)
     assert stored == [["month", "sentiment", "features"]]
+
+
+def test_articles_are_stored_in_order_of_topic_without_a_shuffle(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "ARTICLES_PER_TASK", 100)
+    rows = [article(i, [f"t{j}" for j in range(i % 40, i % 40 + 150)], ["w"]) for i in range(4)]
+    news = spark.createDataFrame(rows, sources.NEWS_SCHEMA).repartition(4).cache()
+    for _ in range(2):
+        store.add_articles(topics.all_topic_articles(news), scratch, "May: 1/2")
+    assert store.read_articles(spark, scratch).count() == 600
+    files = [spark.read.parquet(str(f)).select("topic").collect() for f in Path(scratch).glob("*/part=1*/*.parquet")]
+    assert files and all(f == sorted(f) for f in files)
+    assert max(map(len, files)) > 1
+    stored = spark.read.parquet(scratch)
+    assert {r[0] for r in stored.select("delivery").distinct().collect()} == {"May: 1/2"}
+    # Tasks that wrote: each leaves at most one file in a folder, and the four parts stay apart.
+    names = stored.where("topic = 't20'").select(F.input_file_name().alias("f")).distinct().count()
+    assert names == 4
