@@ -1,6 +1,7 @@
 """Recurring sets of topics, against all intersections of the articles' topic lists."""
 
 from newslens.functions.text import normalize_text
+from newslens.plans import topic_sets
 from newslens.plans.tables import load_news
 from newslens.plans.topic_sets import frequent_topic_sets, recurring_sets
 from newslens.sources.news import NEWS_SCHEMA
@@ -66,3 +67,16 @@ def test_a_long_list_is_one_set(spark):
     assert as_dict(recurring_sets(news)) == {tuple(long): (3, 2)}
     assert as_dict(recurring_sets(articles(spark, (202001, long)))) == {}
     assert as_dict(recurring_sets(news.limit(0))) == {}
+
+
+def test_lists_are_followed_only_where_they_reach_a_set(spark, monkeypatch):
+    stored, written = [], topic_sets.written
+    monkeypatch.setattr(topic_sets, "written", lambda df: stored.append(written(df)) or stored[-1])
+    monkeypatch.setattr(topic_sets, "LARGE_SET", 2)
+    news = articles(
+        spark, (202001, list("abc")), (202002, list("abc")), (202002, list("abd")), (202003, list("bcd")), (202004, list("abcd"))
+    )
+    assert as_dict(recurring_sets(news)) == expected_sets(news.collect())
+    followed = [df for df in stored if "month" in df.columns and df.where("by <> ''").count()]
+    # All lists share b; with d alone after it, no list reaches three topics.
+    assert {r["by"] for r in followed[0].collect()} == {"a", "c"}
